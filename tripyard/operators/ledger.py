@@ -157,12 +157,13 @@ def current_sources(observations: DataFrame) -> DataFrame:
 def latest_probes(probes: DataFrame) -> DataFrame:
     """The newest HEAD probe of each month; fingerprint NULL unless found (200)."""
     latest = _latest(
-        probes.distinct(), KEY, [F.col("probed_at")], ["probed_at", "http_status", *FINGERPRINT]
+        probes.distinct(), KEY, [F.col("probed_at")], ["probed_at", "source_url", "http_status", *FINGERPRINT]
     )
     found = F.col("http_status") == 200
     return latest.select(
         *KEY,
         "probed_at",
+        "source_url",
         F.col("http_status").cast("int").alias("http_status"),
         *[F.when(found, F.col(c)).alias(c) for c in FINGERPRINT],
     )

@@ -1,0 +1,4 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return; tests
+compare the Spark jobs with it over the same tables registered as views."""
+
+ORACLE_SQL: dict[str, str] = {}
