@@ -3,7 +3,7 @@ flags, in the published column order of each fact; and the unified fact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import flag, z
@@ -58,70 +58,79 @@ UNIFIED_GOLD = (
 GOLD_COLUMNS = {"yellow": YELLOW_GOLD, "green": GREEN_GOLD}
 
 
-def with_time_classes(df: DataFrame) -> DataFrame:
+def time_class_columns() -> dict[str, Column]:
     ts = F.col("pickup_ts")
     dow = F.dayofweek(ts)
     hour = F.col("pickup_hour")
-    return df.withColumns(
-        {
-            "pickup_year": F.year(ts).cast("int"),
-            "pickup_month": F.month(ts).cast("int"),
-            "dow": dow.cast("int"),
-            "is_weekend": flag(dow.isin(1, 7)),
-            "day_part": F.when(hour.between(5, 11), "morning")
-            .when(hour.between(12, 16), "afternoon")
-            .when(hour.between(17, 21), "evening")
-            .otherwise("night"),
-            "is_peak_commute": flag(~dow.isin(1, 7) & hour.isin(7, 8, 9, 16, 17, 18, 19)),
-        }
-    )
-
-
-def with_geo_flags(df: DataFrame) -> DataFrame:
-    """Expects the columns added by ``with_zones``. Unmatched or NULL ids count as
+    return {
+        "pickup_year": F.year(ts).cast("int"),
+        "pickup_month": F.month(ts).cast("int"),
+        "dow": dow.cast("int"),
+        "is_weekend": flag(dow.isin(1, 7)),
+        "day_part": F.when(hour.between(5, 11), "morning")
+        .when(hour.between(12, 16), "afternoon")
+        .when(hour.between(17, 21), "evening")
+        .otherwise("night"),
+        "is_peak_commute": flag(~dow.isin(1, 7) & hour.isin(7, 8, 9, 16, 17, 18, 19)),
+    }
+
+
+def geo_flag_columns() -> dict[str, Column]:
+    """Over the columns added by ``with_zones``. Unmatched or NULL ids count as
     unmapped and never as airport; boroughs compare only when both are known."""
     pu_b, do_b = F.col("pu_borough"), F.col("do_borough")
     both = pu_b.isNotNull() & do_b.isNotNull()
     pu_air = F.coalesce(F.col("_pu_airport"), F.lit(False))
     do_air = F.coalesce(F.col("_do_airport"), F.lit(False))
-    return df.withColumns(
-        {
-            "pu_is_airport_zone": pu_air,
-            "do_is_airport_zone": do_air,
-            "has_unmapped_pu_zone": F.coalesce(~F.col("_pu_mapped"), F.lit(True)),
-            "has_unmapped_do_zone": F.coalesce(~F.col("_do_mapped"), F.lit(True)),
-            "is_airport_trip": pu_air | do_air,
-            "is_intra_borough_trip": flag(both & (pu_b == do_b)),
-            "is_inter_borough_trip": flag(both & (pu_b != do_b)),
-        }
-    )
+    return {
+        "pu_is_airport_zone": pu_air,
+        "do_is_airport_zone": do_air,
+        "has_unmapped_pu_zone": F.coalesce(~F.col("_pu_mapped"), F.lit(True)),
+        "has_unmapped_do_zone": F.coalesce(~F.col("_do_mapped"), F.lit(True)),
+        "is_airport_trip": pu_air | do_air,
+        "is_intra_borough_trip": flag(both & (pu_b == do_b)),
+        "is_inter_borough_trip": flag(both & (pu_b != do_b)),
+    }
+
+
+def fare_flag_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    fare, total = z("fare_amount"), z("total_amount")
+    return {
+        "is_zero_tip": z("tip_amount") == 0,
+        "is_zero_distance": z("trip_distance") == 0,
+        "has_implausible_fare": (fare < 0)
+        | (total < 0)
+        | (fare > rules.max_plausible_fare)
+        | (total > rules.max_plausible_total),
+    }
+
+
+def with_time_classes(df: DataFrame) -> DataFrame:
+    """Pickup year and month, weekday (1 = Sunday), weekend, day part, peak commute."""
+    return df.withColumns(time_class_columns())
+
+
+def with_geo_flags(df: DataFrame) -> DataFrame:
+    return df.withColumns(geo_flag_columns())
 
 
 def with_fare_flags(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    fare, total = z("fare_amount"), z("total_amount")
-    return df.withColumns(
-        {
-            "is_zero_tip": z("tip_amount") == 0,
-            "is_zero_distance": z("trip_distance") == 0,
-            "has_implausible_fare": (fare < 0)
-            | (total < 0)
-            | (fare > rules.max_plausible_fare)
-            | (total > rules.max_plausible_total),
-        }
-    )
+    return df.withColumns(fare_flag_columns(rules))
 
 
 def to_gold(silver: DataFrame, zones: DataFrame, service: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Silver trips of one service to its gold fact (66 or 67 columns).
+    """Silver trips of one service to its gold fact (66 or 67 columns): the two
+    zone joins, then one projection of every derived column.
 
     ``zones`` is the zone dimension, already hinted for broadcast by the caller
     when its size allows (see ``zones.sized_for_broadcast``).
     """
-    df = with_zones(silver, zones)
-    df = with_time_classes(df)
-    df = with_geo_flags(df)
-    df = with_fare_flags(df, rules)
-    return df.select(*GOLD_COLUMNS[service])
+    joined = with_zones(silver, zones)
+    cols = {c: F.col(c) for c in joined.columns}
+    cols.update(time_class_columns())
+    cols.update(geo_flag_columns())
+    cols.update(fare_flag_columns(rules))
+    return joined.select(*[cols[c].alias(c) for c in GOLD_COLUMNS[service]])
 
 
 def unify(*facts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ flags, validity and outlier flags. Every input row is kept."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import flag, z
@@ -96,102 +96,123 @@ def _source_lookup(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
 
 
-def canonicalize(bronze: DataFrame, service: str) -> DataFrame:
-    """Rename and cast the service's source columns; a column the file lacks is
-    NULL and a value that cannot be cast becomes NULL rather than an error.
-    Source names match regardless of case (``Airport_fee`` is ``airport_fee``)."""
+def canonical_columns(bronze: DataFrame, service: str) -> dict[str, Column]:
+    """Canonical name -> cast expression over the bronze columns."""
     check_service(service)
     have = _source_lookup(bronze)
-    cols = [F.lit(service).alias("service_type")]
+    cols: dict[str, Column] = {"service_type": F.lit(service)}
     for name, typ in LINEAGE:
         src = have.get(name.lower())
-        cols.append((F.col(src).try_cast(typ) if src else F.lit(None).cast(typ)).alias(name))
+        cols[name] = F.col(src).try_cast(typ) if src else F.lit(None).cast(typ)
     for src_name, name, typ in CANONICAL[service]:
         src = have.get(src_name.lower()) if src_name else None
-        cols.append((F.col(src).try_cast(typ) if src else F.lit(None).cast(typ)).alias(name))
-    return bronze.select(*cols)
+        cols[name] = F.col(f"`{src}`").try_cast(typ) if src else F.lit(None).cast(typ)
+    return cols
 
 
-def with_calendar(df: DataFrame) -> DataFrame:
-    ts = F.col("pickup_ts")
+def canonicalize(bronze: DataFrame, service: str) -> DataFrame:
+    """Rename and cast the service's source columns; a column the file lacks is
+    NULL and a value that cannot be cast becomes NULL rather than an error.
+    Source names match regardless of case (``Airport_fee`` is ``airport_fee``)."""
+    return bronze.select(*[e.alias(n) for n, e in canonical_columns(bronze, service).items()])
+
+
+def calendar_columns(ts: Column) -> dict[str, Column]:
     m = F.month(ts)
-    return df.withColumns(
-        {
-            "pickup_date": F.to_date(ts),
-            "pickup_hour": F.hour(ts).cast("int"),
-            "pickup_week": F.weekofyear(ts).cast("int"),
-            "pickup_quarter": F.quarter(ts).cast("int"),
-            "season_name": F.when(m.isin(12, 1, 2), "winter")
-            .when(m.isin(3, 4, 5), "spring")
-            .when(m.isin(6, 7, 8), "summer")
-            .when(m.isin(9, 10, 11), "fall"),
-        }
-    )
+    return {
+        "pickup_date": F.to_date(ts),
+        "pickup_hour": F.hour(ts).cast("int"),
+        "pickup_week": F.weekofyear(ts).cast("int"),
+        "pickup_quarter": F.quarter(ts).cast("int"),
+        "season_name": F.when(m.isin(12, 1, 2), "winter")
+        .when(m.isin(3, 4, 5), "spring")
+        .when(m.isin(6, 7, 8), "summer")
+        .when(m.isin(9, 10, 11), "fall"),
+    }
+
+
+def whole_seconds(pickup: Column, dropoff: Column) -> Column:
+    """Dropoff minus pickup in whole seconds (fractions dropped from each time)."""
+    return F.unix_timestamp(dropoff) - F.unix_timestamp(pickup)
+
+
+def duration_minutes(secs: Column) -> Column:
+    """Minutes rounded half away from zero to 6 decimals (no exact ties arise:
+    secs/60 never ends in a 5 at the seventh decimal)."""
+    return F.round(secs / F.lit(60.0), 6)
+
+
+def measure_columns(c: dict[str, Column], rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """Duration, validity, outliers, ratios and fee flags from the canonical
+    columns ``c`` (expressions, so the whole silver row is one projection)."""
+    secs = whole_seconds(c["pickup_ts"], c["dropoff_ts"])
+    minutes = duration_minutes(secs)
+    dist, total = c["trip_distance"], c["total_amount"]
+    valid_duration = flag(secs.between(0, rules.max_duration_seconds))
+    valid_distance = flag(dist.between(0, rules.max_distance))
+    valid_total = flag(total.between(0, rules.max_total_amount))
+    out_duration = flag(minutes > rules.outlier_minutes)
+    out_distance = flag(dist > rules.outlier_distance)
+    out_total = flag(total > rules.outlier_total_amount)
+    return {
+        "trip_duration_minutes": minutes,
+        "avg_speed_mph": F.when(valid_duration & (minutes > 0) & (dist > 0), dist / (minutes / F.lit(60.0))),
+        "fare_per_mile": F.when(dist > 0, total / dist),
+        "tip_pct": F.when(c["fare_amount"] > 0, c["tip_amount"] / c["fare_amount"]),
+        "has_airport_fee": z(c["airport_fee"]) > 0,
+        "has_congestion_surcharge": z(c["congestion_surcharge"]) > 0,
+        "is_valid_duration": valid_duration,
+        "is_valid_distance": valid_distance,
+        "is_valid_total_amount": valid_total,
+        "is_outlier_trip_duration": out_duration,
+        "is_outlier_trip_distance": out_distance,
+        "is_outlier_total_amount": out_total,
+        "is_valid_trip": valid_duration & valid_distance & valid_total,
+        "dq_warning_count": (out_duration.cast("int") + out_distance.cast("int") + out_total.cast("int")).cast("int"),
+    }
+
+
+def _apply(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    return df.withColumns(cols)
+
+
+def with_calendar(df: DataFrame) -> DataFrame:
+    """Pickup date, hour, ISO week, quarter and season."""
+    return _apply(df, calendar_columns(F.col("pickup_ts")))
 
 
-def _secs() -> F.Column:
-    return F.unix_timestamp("dropoff_ts") - F.unix_timestamp("pickup_ts")
+def _current(df: DataFrame) -> dict[str, Column]:
+    return {c: F.col(c) for c in df.columns}
 
 
 def with_duration(df: DataFrame) -> DataFrame:
-    """Whole-second difference in minutes, rounded half away from zero to 6 decimals."""
-    return df.withColumn("trip_duration_minutes", F.round(_secs() / F.lit(60.0), 6))
+    secs = whole_seconds(F.col("pickup_ts"), F.col("dropoff_ts"))
+    return df.withColumn("trip_duration_minutes", duration_minutes(secs))
+
+
+def _measures(df: DataFrame, rules: Rules, names: list[str]) -> DataFrame:
+    c = _current(df)
+    for n in ("airport_fee", "congestion_surcharge", "fare_amount", "tip_amount"):
+        c.setdefault(n, F.lit(None).cast("double"))
+    m = measure_columns(c, rules)
+    return _apply(df, {n: m[n] for n in names})
 
 
 def with_validity(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    secs = _secs()
-    df = df.withColumns(
-        {
-            "is_valid_duration": flag(secs.between(0, rules.max_duration_seconds)),
-            "is_valid_distance": flag(F.col("trip_distance").between(0, rules.max_distance)),
-            "is_valid_total_amount": flag(F.col("total_amount").between(0, rules.max_total_amount)),
-        }
-    )
-    return df.withColumn(
-        "is_valid_trip",
-        F.col("is_valid_duration") & F.col("is_valid_distance") & F.col("is_valid_total_amount"),
-    )
+    return _measures(df, rules, ["is_valid_duration", "is_valid_distance", "is_valid_total_amount", "is_valid_trip"])
 
 
 def with_outliers(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    df = df.withColumns(
-        {
-            "is_outlier_trip_duration": flag(F.col("trip_duration_minutes") > rules.outlier_minutes),
-            "is_outlier_trip_distance": flag(F.col("trip_distance") > rules.outlier_distance),
-            "is_outlier_total_amount": flag(F.col("total_amount") > rules.outlier_total_amount),
-        }
-    )
-    return df.withColumn(
-        "dq_warning_count",
-        (
-            F.col("is_outlier_trip_duration").cast("int")
-            + F.col("is_outlier_trip_distance").cast("int")
-            + F.col("is_outlier_total_amount").cast("int")
-        ).cast("int"),
-    )
+    return _measures(df, rules, ["is_outlier_trip_duration", "is_outlier_trip_distance",
+                                 "is_outlier_total_amount", "dq_warning_count"])
 
 
 def with_ratios(df: DataFrame) -> DataFrame:
-    minutes = F.col("trip_duration_minutes")
-    dist = F.col("trip_distance")
-    return df.withColumns(
-        {
-            "avg_speed_mph": F.when(
-                F.col("is_valid_duration") & (minutes > 0) & (dist > 0), dist / (minutes / F.lit(60.0))
-            ),
-            "fare_per_mile": F.when(dist > 0, F.col("total_amount") / dist),
-            "tip_pct": F.when(F.col("fare_amount") > 0, F.col("tip_amount") / F.col("fare_amount")),
-        }
-    )
+    return _measures(df, DEFAULT_RULES, ["avg_speed_mph", "fare_per_mile", "tip_pct"])
 
 
 def with_fee_flags(df: DataFrame) -> DataFrame:
-    return df.withColumns(
-        {
-            "has_airport_fee": z("airport_fee") > 0,
-            "has_congestion_surcharge": z("congestion_surcharge") > 0,
-        }
-    )
+    return _measures(df, DEFAULT_RULES, ["has_airport_fee", "has_congestion_surcharge"])
 
 
 def for_month(df: DataFrame, year: int, month: int) -> DataFrame:
@@ -201,11 +222,7 @@ def for_month(df: DataFrame, year: int, month: int) -> DataFrame:
 
 def to_silver(bronze: DataFrame, service: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bronze rows of one service to the silver table, one row per input row."""
-    df = canonicalize(bronze, service)
-    df = with_calendar(df)
-    df = with_duration(df)
-    df = with_validity(df, rules)
-    df = with_outliers(df, rules)
-    df = with_ratios(df)
-    df = with_fee_flags(df)
-    return df.select(*silver_columns(service))
+    c = canonical_columns(bronze, service)
+    c.update(calendar_columns(c["pickup_ts"]))
+    c.update(measure_columns(c, rules))
+    return bronze.select(*[c[n].alias(n) for n in silver_columns(service)])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import flag
 
 # The dimension is a fixed lookup of a few hundred zones; it is broadcast only
-# after its row count is checked against this bound.
-BROADCAST_MAX_ROWS = 100_000
+# after its planned size is checked against this bound.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def zone_dimension(lookup: DataFrame) -> DataFrame:
@@ -32,11 +32,15 @@ def zone_dimension(lookup: DataFrame) -> DataFrame:
     )
 
 
-def sized_for_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension whose size is checked first; a larger one is
-    left to the planner (sort-merge join)."""
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def planned_size_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan (file sizes for a scan); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def sized_for_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint for a dimension whose planned size is within the bound; a
+    larger one is left to the planner (shuffled sort-merge join)."""
+    return F.broadcast(dim) if planned_size_bytes(dim) <= max_bytes else dim
 
 
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
