@@ -29,6 +29,16 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores (a
+    single unsplittable file, say) over all cores before the row-wise layers.
+    A scan of many files already has enough splits and is left alone, so large
+    inputs are never reshuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    return df.repartition(cores) if splits < cores else df
+
+
 class Lakehouse:
     """The layers of one set of landed tables, built lazily on demand."""
 
@@ -41,7 +51,7 @@ class Lakehouse:
         self._zones: DataFrame | None = None
 
     def landing(self, service: str) -> DataFrame:
-        return table(self.spark, self.base, TRIP_TABLES[check_service(service)])
+        return spread(table(self.spark, self.base, TRIP_TABLES[check_service(service)]))
 
     def zone_lookup(self) -> DataFrame:
         return table(self.spark, self.base, "taxi_zone_lookup")
