@@ -42,36 +42,20 @@ class Bin:
     pieces: list[int] = field(default_factory=list)
 
 
-def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> list[Bin]:
-    """Place pieces, longest first, in the open bin that they fill best.
-
-    When none has room, a bin is opened of the size with the least cost per token
-    that it can hope to hold: the piece itself and the shorter pieces still to come
-    that fit beside it, less half such a piece that finds no room. In the end each bin shrinks to the smallest size that holds
-    its contents. No piece may be longer than the largest size. Equal lengths keep
-    their order.
-    """
-    sizes = sorted(capacities)
-    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    rising = [-lengths[i] for i in order]  # ascending, for bisection
-    rest = np.append(np.cumsum([lengths[i] for i in reversed(order)])[::-1], 0) if order else [0]
+def placed(lengths: Sequence[int], sizes: Sequence[int], least: int) -> list[Bin]:
+    """Best fit, longest piece first: each goes to the open bin that it fills best, or opens a
+    bin of the smallest size that holds it and is at least ``least``. In the end each bin
+    shrinks to the smallest size that holds its contents."""
     bins: list[Bin] = []
     room: list[tuple[int, int]] = []  # (free tokens, bin), ascending
-    for at, piece in enumerate(order):
+    for piece in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
         n = lengths[piece]
         k = bisect_left(room, (n, -1))
         if k < len(room):
-            _, own = room.pop(k)
+            own = room.pop(k)[1]
         else:
-            def per_token(size: int) -> float:
-                first = max(at + 1, bisect_left(rising, n - size))
-                beside = rest[first]
-                if beside > size - n:
-                    beside = size - n - beside / (len(order) - first) / 2
-                return cost(size) / (n + beside)
-
-            bins.append(Bin(min((s for s in sizes if s >= n), key=per_token)))
-            own = len(bins) - 1
+            own = len(bins)
+            bins.append(Bin(sizes[bisect_left(sizes, max(n, least))]))
         bins[own].used += n
         bins[own].pieces.append(piece)
         if bins[own].used < bins[own].capacity:
@@ -81,6 +65,18 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) ->
     return bins
 
 
+def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) -> list[Bin]:
+    """The cheapest packing over all permitted sizes together.
+
+    Short sequences cost less per token but leave more padding. Which size is the cheapest to
+    open depends on the pieces at hand, so each is tried as the least size for new bins, and
+    the packing with the lowest ``cost`` after shrinking stays. No piece may be longer than the
+    largest size. Equal lengths keep their order.
+    """
+    sizes = sorted(capacities)
+    return min((placed(lengths, sizes, least) for least in sizes), key=lambda bins: sum(cost(b.capacity) for b in bins))
+
+
 def pack(
     docs: DataFrame,
     vocabulary: Vocabulary,

@@ -226,6 +226,10 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     _, rules = judged(docs, labels, text, key)
-    (name,) = fresh(docs, "features")
+    name, one = fresh(docs, "features", "one")
     features = F.col(name)
-    return text_statistics(docs, text, name).where(~features.base_failed & decide(rules, features).isNull()).drop(name)
+    kept = ~features.base_failed & decide(rules, features).isNull()
+    # A filter would be pushed below the statistics, and each of its conditions would compute
+    # them anew; rows that are repeated once or not at all are not.
+    times = F.explode(F.array_repeat(F.lit(1), kept.cast("int")))
+    return text_statistics(docs, text, name).select(*docs.columns, times.alias(one)).drop(one)
