@@ -21,6 +21,8 @@ Span = tuple[int, int, str]
 #: long runs of letters are passed over once.
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+#: Addresses are looked for within stretches of digits and dots, which are quick to find.
+DOTTED = re.compile(r"[0-9][0-9.]*")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -43,9 +45,12 @@ def detect(text: str) -> list[Span]:
         if start < m.start():
             free = m.end()
             found.append((start, free, "email"))
-    for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
-            found.append((*m.span(), "ip"))
+    for stretch in DOTTED.finditer(text):
+        if stretch[0].count(".") < 3:
+            continue
+        for m in IP.finditer(text, *stretch.span()):
+            if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
+                found.append((*m.span(), "ip"))
     for pattern, kind, low, high in ((CARD, "card", 14, 19), (PHONE, "phone", 10, 15)):
         for m in pattern.finditer(text):
             digits = re.sub("[^0-9]", "", m[0])
@@ -73,7 +78,8 @@ def _plain_characters() -> dict[int, str]:
 
 
 PLAIN = _plain_characters()
-DISGUISED = re.compile("[" + "".join(map(re.escape, map(chr, PLAIN))) + "]")
+#: Where ``PLAIN`` may have a character: anything but ASCII and the letters of western Europe.
+FOREIGN = re.compile(r"[^\x00-\x9f\xa1-\xff]")
 HIDDEN = "\u00ad\u200b\u200c\u200d\u2060\ufeff"  # soft hyphen, zero-width characters
 
 #: Words for 0 to 9 in English, German, French and Spanish.
@@ -86,8 +92,8 @@ DIGIT_WORDS = (
 DIGITS = {word: str(i) for words in DIGIT_WORDS for i, word in enumerate(words.split())} | {"oh": "0"}
 _WORD = r"(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + r"|[0-9]+)"
 #: Six or more digits in a row of which the first is a word; less is no identifier.
-SPELLED = re.compile(rf"(?:\b(?:plus|\+)\s*)?\b(?![0-9]){_WORD}(?:[ ,-]+{_WORD}){{5,}}\b", re.I)
-BRACKETED = re.compile(r"\s*(?:\[\s*(?:(at|@)|dot|\.)\s*\]|\(\s*(?:(at|@)|dot|\.)\s*\)|\{\s*(?:(at|@)|dot|\.)\s*\})\s*", re.I)
+SPELLED = re.compile(rf"(?:\A|[\s(:;,])((?:plus\s+|\+\s*)?(?![0-9]){_WORD}(?:[ ,-]+{_WORD}){{5,}})\b", re.I)
+BRACKETED = re.compile(r"[\[({]\s*(?:(at|@)|dot|\.)\s*[\])}]\s*", re.I)
 #: "name at host dot org"; " at " alone is an ordinary word.
 WORDED = re.compile(r"(?: (?:at|AT) |@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: (?:dot|DOT) [A-Za-z0-9-]+)+")
 
@@ -96,14 +102,17 @@ def rewrites(text: str) -> list[Span]:
     """Replacements (start, end, new text) that undo disguises of more than one character."""
     out: list[Span] = [(i, i + 1, "") for c in HIDDEN if c in text for i in (m.start() for m in re.finditer(c, text))]
     for m in BRACKETED.finditer(text):
-        out.append((*m.span(), "@" if m[1] or m[2] or m[3] else "."))
+        start = m.start()
+        while start and text[start - 1].isspace():
+            start -= 1
+        out.append((start, m.end(), "@" if m[1] else "."))
     for m in WORDED.finditer(text):
         for part in re.finditer(" (at|dot) ", m[0], re.I):
             out.append((m.start() + part.start(), m.start() + part.end(), "@" if part[1].lower() == "at" else "."))
-    for m in SPELLED.finditer(text):
-        for part in re.finditer(r"(plus|\+)\s*|[^\W\d]+|, *| {2,}", m[0], re.I):
+    for m in SPELLED.finditer(text) if not DIGITS.keys().isdisjoint(re.split(r"[\s,-]+", text.lower())) else ():
+        for part in re.finditer(r"(plus|\+)\s*|[^\W\d]+|, *| {2,}", m[1], re.I):
             new = "+" if part[1] else DIGITS.get(part[0].lower(), " ")
-            out.append((m.start() + part.start(), m.start() + part.end(), new))
+            out.append((m.start(1) + part.start(), m.start(1) + part.end(), new))
     out.sort()
     return [r for i, r in enumerate(out) if not i or r[0] >= max(p[1] for p in out[max(0, i - 8):i])]
 
@@ -112,10 +121,10 @@ def find(text: str) -> list[tuple[int, int, str, bool]]:
     """Spans in source characters, by start and kind; the flag marks those found only after
     the text was normalised. A disguised span may enclose a plain one that covers a part of it."""
     base = detect(text)
-    plain = text.translate(PLAIN) if not text.isascii() and DISGUISED.search(text) else text
+    plain = text.translate(PLAIN) if not text.isascii() and FOREIGN.search(text) else text
     edits = rewrites(plain)
     extra: set[Span] = set()
-    if edits or plain is not text:
+    if edits or plain != text:
         pieces, at, length, starts = [], 0, 0, []
         for start, end, new in edits:
             pieces += [plain[at:start], new]
