@@ -7,9 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Landing objects carry their dataset-month in the path: .../year=YYYY/month=MM/...
-PATH_YEAR = r"year=(\d{4})/"
-PATH_MONTH = r"month=(\d{2})/"
-PATH_SERVICE = r"/([a-z]+)/year=\d{4}/month=\d{2}/"
+PATH = r"/([a-z]+)/year=(\d{4})/month=(\d{2})/"
 
 
 def z(c: Column | str) -> Column:
@@ -34,7 +32,7 @@ def rate(flagged: Column, total: Column) -> Column:
     """
     k = flagged.cast("long")
     n = total.cast("long")
-    return F.when(n > 0, ((k * 200000 + n) / (n * 2)).cast("long") / F.lit(100000.0))
+    return F.when(n > 0, F.call_function("div", k * 200000 + n, n * 2) / F.lit(100000.0))
 
 
 def count_if(cond: Column) -> Column:
@@ -47,15 +45,15 @@ def month_label(year: Column, month: Column) -> Column:
 
 
 def path_year(path: Column) -> Column:
-    return F.regexp_extract(path, PATH_YEAR, 1).try_cast("int")
+    return F.regexp_extract(path, PATH, 2).try_cast("int")
 
 
 def path_month(path: Column) -> Column:
-    return F.regexp_extract(path, PATH_MONTH, 1).try_cast("int")
+    return F.regexp_extract(path, PATH, 3).try_cast("int")
 
 
 def path_service(path: Column) -> Column:
-    s = F.regexp_extract(path, PATH_SERVICE, 1)
+    s = F.regexp_extract(path, PATH, 1)
     return F.when(s != "", s)
 
 

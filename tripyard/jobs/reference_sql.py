@@ -362,9 +362,15 @@ MULTI_MONTH_SCAN_SQL = f"""
 
 MONTH_SPINE_SQL = """
     SELECT s.service, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, strftime(d, '%Y-%m') AS dataset_month,
-      (2024 * 12 + 12) - (year(d) * 12 + month(d)) < 12 AS in_audit_window
-    FROM (VALUES ('yellow'), ('green')) s(service),
-         generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(d)"""
+      (2024 * 12 + 12) - (year(d) * 12 + month(d)) < 12 AS in_audit_window,
+      list_filter(['ingestion', 'bronze', 'silver', 'gold'], lambda x: coalesce(list_contains(m.reached, x), false)) AS stages,
+      m.last_recorded_at
+    FROM (VALUES ('yellow'), ('green')) s(service)
+    CROSS JOIN generate_series(DATE '2022-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(d)
+    LEFT JOIN (
+      SELECT service, year, month, list(DISTINCT stage) AS reached, max(CAST(recorded_at AS TIMESTAMPTZ)) AS last_recorded_at
+      FROM stage_markers WHERE status = 'success' AND stage IN ('ingestion', 'bronze', 'silver', 'gold') GROUP BY 1, 2, 3
+    ) m ON m.service = s.service AND m.year = year(d) AND m.month = month(d)"""
 
 SCHEMA_SIGNATURE_SQL = """
     WITH f AS (SELECT DISTINCT ON (landing_uri, column_position) * FROM landing_columns),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.context import DEFAULT_CONTEXT, RunContext
@@ -9,15 +12,24 @@ from ..plans.refresh import Refresh, Warehouse
 from ..session import run_dir
 
 
-def monthly_refresh(spark: SparkSession, base: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+def _refresh(spark: SparkSession, base: str, ctx: RunContext, warehouse: str | None, kind: str) -> Refresh:
+    """Every run has an id of its own, so a repeated one does all of its work again."""
+    run = replace(ctx, run_id=f"{kind}__{ctx.now.isoformat()}__{uuid.uuid4().hex[:8]}")
+    return Refresh(spark, base, Warehouse(warehouse or run_dir(spark, kind)), run)
+
+
+def monthly_refresh(
+    spark: SparkSession, base: str, ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None
+) -> DataFrame:
     """Plan the next month per service and load it through every layer; returns
-    the stage markers written."""
-    return Refresh(spark, base, Warehouse(run_dir(spark, "refresh")), ctx).scheduled()
+    the stage markers written. Given the lasting folder of a ``warehouse``, it
+    first finishes loads that stopped there, and goes on from its ledgers."""
+    return _refresh(spark, base, ctx, warehouse, "scheduled").scheduled()
 
 
 def manual_month_reload(
     spark: SparkSession, base: str, service: str = "yellow", year: int = 2023, month: int = 1,
-    ctx: RunContext = DEFAULT_CONTEXT,
+    ctx: RunContext = DEFAULT_CONTEXT, warehouse: str | None = None,
 ) -> DataFrame:
     """Reload one named month from ingestion, bypassing staleness checks."""
-    return Refresh(spark, base, Warehouse(run_dir(spark, "manual_reload")), ctx).manual(service, year, month)
+    return _refresh(spark, base, ctx, warehouse, "manual").manual(service, year, month)

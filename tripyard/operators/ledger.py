@@ -18,6 +18,9 @@ from ..functions.columns import fingerprint_differs, iso_instant, month_label, s
 
 KEY = ["service", "year", "month"]
 
+#: Stages of a month's load, in order.
+STAGE_ORDER = ("ingestion", "bronze", "silver", "gold")
+
 STAGE_STATE_COLUMNS = [
     "service", "year", "month", "dataset_month", "stage", "status", "recorded_at", "dag_id",
     "run_id", "task_id", "data_interval_start", "data_interval_end", "transformation_version",
@@ -204,6 +207,17 @@ def month_spine(
     )
 
 
+def with_stages(spine: DataFrame, markers: DataFrame) -> DataFrame:
+    """Add to each month the stages with a success marker, and the newest one's time.
+    Months without any have an empty list and NULL."""
+    reached = markers.where((F.col("status") == "success") & F.col("stage").isin(*STAGE_ORDER)).groupBy("service", "year", "month").agg(
+        F.collect_set("stage").alias("reached"), F.max(iso_instant(F.col("recorded_at"))).alias("last_recorded_at")
+    )
+    order = F.array(*map(F.lit, STAGE_ORDER))
+    stages = F.filter(order, lambda s: F.coalesce(F.array_contains("reached", s), F.lit(False)))
+    return spine.join(reached, ["service", "year", "month"], "left").select(*spine.columns, stages.alias("stages"), "last_recorded_at")
+
+
 def stale_partitions(
     spine: DataFrame,
     state: DataFrame,

@@ -8,7 +8,7 @@ shuffle, and the quantile sketches merge the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import count_if, rate, z
@@ -126,20 +126,23 @@ def hourly_zone_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def _disc(p: float, col: str) -> Column:
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)")
-
-
 def daily_percentiles_exact(fact: DataFrame) -> DataFrame:
     """Exact discrete percentiles: the value at rank ceil(p*m) of the m non-NULL
-    values, no interpolation. The aggregate buffers (value, count) pairs, so
-    repeated values cost nothing and partial buffers merge across tasks."""
-    cols = ("total_amount", "trip_distance", "trip_duration_minutes")
-    aggs = [F.count("total_amount").alias("n_values")]
-    for col in cols:
+    values, no interpolation. Equal values are counted first; ranks are running
+    sums over the distinct values, which can spill, so no day is held in memory."""
+    keys = ["service_type", "pickup_date"]
+    measures = ("total_amount", "trip_distance", "trip_duration_minutes")
+    pairs = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures)))
+    counts = fact.select(*keys, pairs.alias("p")).groupBy(*keys, "p.measure", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*keys, "measure")
+    n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+    ranked = counts.withColumn("total", F.sum(n).over(group)).withColumn("rank", F.sum(n).over(group.orderBy("value")))
+    aggs = [F.max(F.when(F.col("measure") == "total_amount", F.col("total"))).alias("n_values")]
+    for m in measures:
         for p, name in zip(PERCENTILES, PERCENTILE_NAMES):
-            aggs.append(_disc(p, col).cast("double").alias(f"{name}_{col}"))
-    return fact.groupBy("service_type", "pickup_date").agg(*aggs)
+            reached = (F.col("measure") == m) & (F.col("rank") * 100 >= F.col("total") * round(100 * p))
+            aggs.append(F.min(F.when(reached, F.col("value"))).alias(f"{name}_{m}"))
+    return ranked.groupBy(*keys).agg(*aggs)
 
 
 def dq_metrics(silver: DataFrame) -> DataFrame:

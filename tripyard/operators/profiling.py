@@ -8,6 +8,8 @@ of the file they came from.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,19 +149,31 @@ def _pct(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.lit(100.0) * part / whole).otherwise(F.lit(0.0))
 
 
+def _exact_stats(df: DataFrame, name: str, dtype: str, *keys: str) -> DataFrame:
+    """Rows, NULLs and exact distinct values of one column, per key if any."""
+    c = F.col(f"`{name}`")
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(c.isNull()).alias("nulls"), F.count_distinct(c).alias("n_unique")
+    )
+    return stats.select(*keys, "_rows", F.lit(name).alias("column"), F.lit(dtype).alias("dtype"), "nulls", "n_unique")
+
+
 def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.02) -> DataFrame:
     """Per column: Spark type name, NULL percentage and distinct non-NULL count
-    (exact, or an approximate sketch for very wide or large tables). One
-    aggregation over the table; most NULL-heavy first."""
+    (exact, or an approximate sketch for very wide or large tables); most
+    NULL-heavy first. Sketches take one pass over the table. Exact counts take
+    one for each column, which reads that column alone: together they would
+    copy every row once per column."""
     columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (name, _) in enumerate(columns):
-        c = F.col(f"`{name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"nulls__{i}"))
-        distinct = F.approx_count_distinct(c, rsd) if approx else F.count_distinct(c)
-        aggs.append(distinct.alias(f"n_unique__{i}"))
-    stats = df.agg(*aggs)
-    long = _unpivot(stats, columns, ["nulls", "n_unique"], ["_rows"])
+    count = (lambda c: F.approx_count_distinct(c, rsd)) if approx else F.count_distinct
+    if approx:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, (name, _) in enumerate(columns):
+            c = F.col(f"`{name}`")
+            aggs += [F.count_if(c.isNull()).alias(f"nulls__{i}"), count(c).alias(f"n_unique__{i}")]
+        long = _unpivot(df.agg(*aggs), columns, ["nulls", "n_unique"], ["_rows"])
+    else:
+        long = reduce(DataFrame.union, (_exact_stats(df, name, dtype) for name, dtype in columns))
     n_name = "n_unique_approx" if approx else "n_unique"
     return long.select(
         "column",
@@ -185,13 +199,11 @@ def _declared(footers: DataFrame, service: str, table_columns: list[str]) -> Dat
     )
 
 
-def _per_dataset_stats(trips: DataFrame, columns: list[str], distinct: bool) -> DataFrame:
+def _per_dataset_stats(trips: DataFrame, columns: list[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, name in enumerate(columns):
         c = F.col(f"`{name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"nulls__{i}"))
-        if distinct:
-            aggs.append(F.count_distinct(c).alias(f"n_unique__{i}"))
     return trips.groupBy("dataset").agg(*aggs)
 
 
@@ -199,8 +211,7 @@ def month_column_profile(trips: DataFrame, footers: DataFrame, service: str) ->
     """Per landed month and each column its footer declares: rows, NULL
     percentage and exact distinct count. Columns a month lacks have no row."""
     columns = [c for c in trips.columns if c not in ("dataset", "source_file")]
-    stats = _per_dataset_stats(trips, columns, distinct=True)
-    long = _unpivot(stats, [(c, "") for c in columns], ["nulls", "n_unique"], ["dataset", "_rows"])
+    long = reduce(DataFrame.union, (_exact_stats(trips, c, "", "dataset") for c in columns))
     declared = _declared(footers, service, columns)
     return long.join(declared, ["dataset", "column"], "left_semi").select(
         "dataset",
@@ -227,10 +238,10 @@ def _year_month(label: Column) -> list[Column]:
 
 
 def records_per_month(trips: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Rows per landed month; a month with no rows appears with 0."""
+    """Rows per landed month, whether its footer or its trips show it; one with no rows has 0."""
     counts = trips.groupBy("dataset").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        datasets.join(counts, "dataset", "left")
+        datasets.join(counts, "dataset", "full").where("dataset is not null")
         .select(
             "dataset",
             *_year_month(F.col("dataset")),
@@ -263,7 +274,7 @@ def records_per_day(trips: DataFrame, datasets: DataFrame) -> DataFrame:
     total = F.coalesce(F.col("_total"), F.lit(0)).cast("long")
     days = F.coalesce(F.col("_days"), F.lit(0)).cast("int")
     return (
-        datasets.join(counts, "dataset", "left")
+        datasets.join(counts, "dataset", "full").where("dataset is not null")
         .select(
             "dataset",
             *_year_month(F.col("dataset")),
@@ -294,7 +305,7 @@ def dataset_volume(trips: DataFrame, footers: DataFrame, service: str) -> DataFr
     """Per landed month: rows, the columns its own footer declares, cells, and
     NULL cells over only those columns."""
     columns = [c for c in trips.columns if c not in ("dataset", "source_file")]
-    stats = _per_dataset_stats(trips, columns, distinct=False)
+    stats = _per_dataset_stats(trips, columns)
     long = _unpivot(stats, [(c, "") for c in columns], ["nulls"], ["dataset", "_rows"])
     declared = _declared(footers, service, columns)
     nulls = long.join(declared, ["dataset", "column"], "left_semi").groupBy("dataset").agg(

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from .zones import sized_for_broadcast
 from pyspark.sql import types as T
 
 REPORT_SCHEMA = T.StructType(
@@ -65,10 +67,10 @@ def accepted_values(df: DataFrame, col: str, values: tuple[str, ...]) -> DataFra
 
 def relationships(df: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Violating rows: non-NULL child keys without a parent row. The parent keys
-    are broadcast (a dimension); child keys are reduced to distinct values
+    are broadcast if few; child keys are reduced to distinct values
     with counts before the join, so a hot key costs one row."""
     keys = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    return keys.join(F.broadcast(parent.select(F.col(key).alias(col)).distinct()), col, "left_anti")
+    return keys.join(sized_for_broadcast(parent.select(F.col(key).alias(col)).distinct()), col, "left_anti")
 
 
 def _suite_counts(s: Suite) -> list[tuple[str, str, Column]]:
@@ -88,7 +90,7 @@ def _suite_counts(s: Suite) -> list[tuple[str, str, Column]]:
 def _with_orphan_flags(s: Suite) -> DataFrame:
     df = s.df
     for c, parent in s.relationships.items():
-        keys = F.broadcast(parent.select(F.col(parent.columns[0]).alias(f"_parent_{c}")).distinct())
+        keys = sized_for_broadcast(parent.select(F.col(parent.columns[0]).alias(f"_parent_{c}")).distinct())
         df = df.join(keys, df[c] == keys[f"_parent_{c}"], "left").withColumn(
             f"_orphan_{c}", F.col(f"_parent_{c}").isNull()
         )
@@ -170,7 +172,7 @@ def orphan_ids(silver: DataFrame, zones: DataFrame) -> DataFrame:
         counted = silver.filter(F.col(c).isNotNull()).groupBy("service_type", F.col(c).alias("location_id")).agg(
             F.count(F.lit(1)).alias("trips")
         )
-        orphans = counted.join(F.broadcast(zones.select("location_id").distinct()), "location_id", "left_anti")
+        orphans = counted.join(sized_for_broadcast(zones.select("location_id").distinct()), "location_id", "left_anti")
         parts.append(orphans.select("service_type", F.lit(c).alias("column_name"), "location_id",
                                     F.col("trips").cast("long")))
     return parts[0].unionByName(parts[1])

@@ -11,13 +11,14 @@ would be wrong, and stored percentiles cannot be merged).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..contracts import GOLD_CONTRACTS
-from ..functions.columns import month_label, path_month, path_year
+from ..functions.columns import month_label
 from ..operators import ledger as L
 from ..operators import quality as Q
 from ..operators.gold import to_gold, unify
@@ -27,7 +28,7 @@ from ..operators.silver import to_silver
 from ..operators.zones import sized_for_broadcast, zone_dimension
 from ..session import exists, pin_utc
 from ..sinks.writers import append_table, overwrite_months, replace_table, write_with_contract
-from ..sources.landing import check_service, with_lineage
+from ..sources.landing import check_service, landing_path, with_lineage
 from .context import RunContext
 from .layers import TRIP_TABLES, table
 
@@ -150,7 +151,7 @@ class Refresh:
 
     def _landing_month(self, service: str, year: int, month: int) -> DataFrame:
         landing = self._t(TRIP_TABLES[service])
-        return landing.filter((path_year(F.col("source_file")) == year) & (path_month(F.col("source_file")) == month))
+        return landing.filter(F.col("source_file") == landing_path(self.ctx.root, service, year, month))
 
     def ingest(self, service: str, year: int, month: int) -> None:
         """Record the upstream fingerprint observed when the month is landed (the
@@ -245,7 +246,7 @@ class Refresh:
         for s, y, m in months:
             silver = self._silver_table(s)
             metrics = dq_metrics(silver.filter((F.col("source_year") == y) & (F.col("source_month") == m)))
-            overwrite_months(metrics, self.wh.dq(s), keys=("metric_year", "metric_month"))
+            overwrite_months(metrics, self.wh.dq(s), keys=("metric_year", "metric_month"), months=[(y, m)])
 
     # ------------------------------------------------------------ run
 
@@ -256,7 +257,12 @@ class Refresh:
         for row in months:
             s, y, m = check_service(row["service"]), int(row["year"]), int(row["month"])
             done = self._done_stages(s, y, m)
-            for stage, step in (("ingestion", self.ingest), ("bronze", self.bronze), ("silver", self.silver)):
+            if "ingestion" not in done:
+                # Marked first: once the new fingerprint is stored the month no longer looks
+                # republished, and only its marker tells a later run to finish it.
+                self._mark(s, y, m, "ingestion")
+                self.ingest(s, y, m)
+            for stage, step in (("bronze", self.bronze), ("silver", self.silver)):
                 if stage not in done:
                     step(s, y, m)
                     self._mark(s, y, m, stage)
@@ -288,13 +294,32 @@ class Refresh:
             .dropDuplicates(["service", "year", "month", "stage"])
         )
 
+    def resume(self) -> list[DataFrame]:
+        """Finish every load that stopped in this warehouse before its gold marker, from its
+        first stage without a marker. Manual loads complete no request."""
+        mine = self._written(self.wh.markers)
+        if mine is None:
+            return []
+        stopped = mine.groupBy("run_id", "service", "year", "month").agg(F.max(F.col("stage") == "gold").alias("done")).where("not done")
+        reasons = self.queue().where("status = 'pending'").select("service", "year", "month", F.col("reason").alias("reprocess_reason"))
+        months: dict[str, list[dict]] = {}
+        for r in stopped.join(reasons, ["service", "year", "month"], "left").orderBy("run_id", "service", "year", "month").collect():
+            months.setdefault(r.run_id, []).append(r.asDict())
+        return [
+            Refresh(self.spark, self.base, self.wh, replace(self.ctx, run_id=run), self.block)
+            .load(own, complete_requests=not run.startswith("manual"))
+            for run, own in months.items()
+        ]
+
     def scheduled(self) -> DataFrame:
-        """Plan, queue the chosen months' requests, load them, complete requests."""
+        """Finish stopped loads, then plan, queue the chosen months' requests, load them and
+        complete requests. Returns the markers of both."""
+        resumed = self.resume()
         chosen = self.plan()
         if chosen:
             chosen_df = self.spark.createDataFrame(chosen, L.next_partitions(self.stale(), self._t("source_probes")).schema)
             self._write_queue(L.upsert_requests(self.queue(), chosen_df, self.ctx.now, self.ctx.version, self.ctx.root))
-        return self.load(chosen, complete_requests=True)
+        return reduce(DataFrame.unionByName, [*resumed, self.load(chosen, complete_requests=True)])
 
     def manual(self, service: str, year: int, month: int) -> DataFrame:
         """Reload one named month from ingestion whatever its state; the queue is

@@ -4,8 +4,10 @@ writes and append-only tables. Storage is partitioned Parquet."""
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,11 @@ def overwrite_months(
     holds zero rows afterwards instead of its old rows.
     """
     keys = list(keys)
+    wanted = sorted({tuple(int(v) for v in m) for m in months or ()})
+    rows = Observation()
+    if wanted:
+        held = [F.count_if(reduce(and_, (F.col(k) == v for k, v in zip(keys, month)))) for month in wanted]
+        df = df.observe(rows, *(n.alias(f"month{i}") for i, n in enumerate(held)))
     (
         _balanced(df, keys)
         .write.mode("overwrite")
@@ -39,13 +46,12 @@ def overwrite_months(
         .partitionBy(*keys)
         .parquet(path)
     )
-    if months is None:
+    if not wanted:
         return
-    wanted = {tuple(int(v) for v in m) for m in months}
-    present = {tuple(int(v) for v in r) for r in df.select(*keys).distinct().collect()}
+    counts = rows.get
     data_cols = [f for f in df.schema.fields if f.name not in keys]
     empty = df.sparkSession.createDataFrame([], T.StructType(data_cols))
-    for month in sorted(wanted - present):
+    for month in (m for i, m in enumerate(wanted) if not counts[f"month{i}"]):
         sub = "/".join(f"{k}={v}" for k, v in zip(keys, month))
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sub}")
 

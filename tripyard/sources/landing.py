@@ -71,15 +71,14 @@ def with_dataset(trips: DataFrame, name: str = "dataset") -> DataFrame:
 
 
 def select_months(
-    trips: DataFrame, years: tuple[int, int], months: Iterable[int]
+    trips: DataFrame, root: str, service: str, years: tuple[int, int], months: Iterable[int]
 ) -> DataFrame:
     """Rows whose landed month is in first..last year times the month list, tagged
-    with ``dataset``. Months that never landed simply contribute nothing."""
+    with ``dataset``. Months that never landed simply contribute nothing. Whole
+    landing paths are compared, so the filter reaches the Parquet scan."""
     first, last = years
-    months = sorted({int(m) for m in months})
-    y = path_year(F.col("source_file"))
-    m = path_month(F.col("source_file"))
-    picked = trips.filter(y.between(first, last) & m.isin(months))
+    paths = [landing_path(root, service, y, m) for y in range(first, last + 1) for m in sorted({int(m) for m in months})]
+    picked = trips.filter(F.col("source_file").isin(paths))
     return picked.select(path_dataset(F.col("source_file")).alias("dataset"), *trips.columns)
 
 
