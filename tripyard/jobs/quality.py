@@ -2,78 +2,37 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..operators.metrics import daily_metrics, hourly_zone_metrics
-from ..operators.quarantine import reason
+from ..operators.quarantine import quarantine
 from ..operators.zones import zone_dimension
-from ..plans.layers import Lakehouse
-from ..rules import SEASONS
+from ..plans.gates import SILVER_REQUIRED, gold_suites, silver_suites
+from ..plans.layers import Lakehouse, table
+from ..plans.stored import store, store_facts, store_gold, store_months
+from ..rules import SEASONS, SERVICES
+from ..session import run_dir
 
-SILVER_REQUIRED = ["source_year", "source_month", "dataset_month", "pickup_ts", "pickup_date", "is_valid_trip",
-                   "dq_warning_count"]
-GOLD_FACT_REQUIRED = ["pickup_ts", "pickup_year", "pickup_month", "pickup_date", "dow", "is_weekend",
-                      "is_valid_trip", "dq_warning_count"]
 PICKUP = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime"}
 
 
-def silver_suites(lake: Lakehouse) -> list[Q.Suite]:
-    dim = zone_dimension(lake.zone_lookup())
-    suites = [
-        Q.Suite(
-            "dim_taxi_zones_v1", dim,
-            not_null=["location_id", "borough", "zone_name", "service_zone", "is_airport_zone", "is_mapped_zone"],
-            unique=["location_id"],
-        )
-    ]
-    for service in ("yellow", "green"):
-        suites.append(
-            Q.Suite(
-                f"{service}_tripdata_silver", lake.silver(service),
-                not_null=SILVER_REQUIRED,
-                accepted_values={"service_type": (service,), "season_name": SEASONS},
-                relationships={"pu_location_id": dim.select("location_id"), "do_location_id": dim.select("location_id")},
-            )
-        )
-    return suites
-
-
-def gold_suites(lake: Lakehouse) -> list[Q.Suite]:
-    dim = zone_dimension(lake.zone_lookup())
-    facts = {s: lake.gold(s) for s in ("yellow", "green")}
-    unified = lake.unified()
-    daily = daily_metrics(unified)
-    hourly = hourly_zone_metrics(unified)
-    suites = []
-    for s, fact in facts.items():
-        suites.append(
-            Q.Suite(
-                f"{s}_trips_v1", fact, not_null=GOLD_FACT_REQUIRED,
-                accepted_values={"service_type": (s,)},
-                relationships={"pu_location_id": dim.select("location_id"), "do_location_id": dim.select("location_id")},
-            )
-        )
-    suites.append(Q.Suite("trips_v1", unified, not_null=["service_type", "pickup_ts", "pickup_date"]))
-    # The per-service metric tables are the unified tables' rows of that service.
-    for prefix, svc in (("", None), ("yellow_", "yellow"), ("green_", "green")):
-        d = daily if svc is None else daily.filter(F.col("service_type") == svc)
-        h = hourly if svc is None else hourly.filter(F.col("service_type") == svc)
-        suites.append(Q.Suite(f"{prefix}daily_metrics_v1", d, not_null=["pickup_date", "trip_count"]))
-        suites.append(Q.Suite(f"{prefix}hourly_zone_metrics_v1", h, not_null=["pickup_date", "pickup_hour", "pu_location_id"]))
-    return suites
-
-
 def silver_quality_gate(spark: SparkSession, base: str, report_only: bool = True) -> DataFrame:
     """The 29 silver checks. Blocking mode raises on any failure; this data set
     carries known defects (NULL pickups, orphan ids), so the job reports."""
-    return Q.run_checks(silver_suites(Lakehouse(spark, base)), report_only=report_only)
+    lake = Lakehouse(spark, base)
+    suites = silver_suites(zone_dimension(lake.zone_lookup()), {s: lake.silver(s) for s in SERVICES})
+    return Q.run_checks(suites, report_only=report_only)
 
 
 def gold_quality_gate(spark: SparkSession, base: str, report_only: bool = True) -> DataFrame:
-    """The 40 gold checks on facts and metric tables."""
-    return Q.run_checks(gold_suites(Lakehouse(spark, base)), report_only=report_only)
+    """The 40 gold checks on facts and metric tables, each written once and checked as stored."""
+    lake = Lakehouse(spark, base)
+    tables = store_gold({s: lake.silver(s) for s in SERVICES}, lake.zones(), run_dir(spark, "gold_gate"))
+    return Q.run_checks(gold_suites(zone_dimension(lake.zone_lookup()), tables), report_only=report_only)
 
 
 def missing_required_values(spark: SparkSession, base: str) -> DataFrame:
@@ -135,13 +94,17 @@ def layer_counts(landing: DataFrame, bronze: DataFrame, silver: DataFrame, gold:
 
 
 def layer_row_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    lake = Lakehouse(spark, base)
-    parts = []
-    for s in ("yellow", "green"):
-        gold = lake.gold(s)
-        quarantined = gold.filter(reason().isNotNull())
-        parts.append(layer_counts(lake.landing(s), lake.bronze(s), lake.silver(s), gold, quarantined, s))
-    return parts[0].unionByName(parts[1])
+    """Build every layer from the one stored before it and count what each holds."""
+    lake, root = Lakehouse(spark, base), run_dir(spark, "layer_rows")
+    months = {s: store_months(lake, s, root) for s in SERVICES}
+    gold = store_facts({s: silver for s, (_, silver) in months.items()}, lake.zones(), f"{root}/gold")
+    quarantined = store(quarantine(gold["trips_v1"], lake.now), f"{root}/quarantine")
+    parts = [
+        layer_counts(lake.landing(s), bronze, silver, gold[f"{s}_trips_v1"],
+                     quarantined.filter(F.col("service_type") == s), s)
+        for s, (bronze, silver) in months.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def daily_hourly_reconcile(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -164,5 +127,13 @@ def daily_hourly_reconcile(fact: DataFrame, daily: DataFrame, hourly: DataFrame)
 
 
 def daily_hourly_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    unified = Lakehouse(spark, base).unified()
-    return daily_hourly_reconcile(unified, daily_metrics(unified), hourly_zone_metrics(unified))
+    """Compare the stored fact with the daily and hourly tables made from it."""
+    lake, root = Lakehouse(spark, base), run_dir(spark, "trip_counts")
+    fact = store(lake.unified(), f"{root}/trips_v1")
+    return daily_hourly_reconcile(fact, store(daily_metrics(fact), f"{root}/daily_metrics_v1"),
+                                  store(hourly_zone_metrics(fact), f"{root}/hourly_zone_metrics_v1"))
+
+
+def quality_gate_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every check of the stored gate reports, with its last result and how long it has failed."""
+    return Q.gate_history(table(spark, base, "gate_reports"))

@@ -303,7 +303,8 @@ def size_by_month_number(per_month: DataFrame) -> DataFrame:
 
 def dataset_volume(trips: DataFrame, footers: DataFrame, service: str) -> DataFrame:
     """Per landed month: rows, the columns its own footer declares, cells, and
-    NULL cells over only those columns."""
+    NULL cells over only those columns. A month whose footer isn't catalogued has
+    its rows, and no columns."""
     columns = [c for c in trips.columns if c not in ("dataset", "source_file")]
     stats = _per_dataset_stats(trips, columns)
     long = _unpivot(stats, [(c, "") for c in columns], ["nulls"], ["dataset", "_rows"])
@@ -318,11 +319,11 @@ def dataset_volume(trips: DataFrame, footers: DataFrame, service: str) -> DataFr
     )
     rows = stats.select("dataset", "_rows")
     rc = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
-    cc = F.col("_ncols").cast("int")
+    cc = F.coalesce(F.col("_ncols"), F.lit(0)).cast("int")
     cells = (rc * cc).cast("long")
     nc = F.coalesce(F.col("_null_cells"), F.lit(0)).cast("long")
     return (
-        ncols.join(rows, "dataset", "left")
+        ncols.join(rows, "dataset", "full").where("dataset is not null")
         .join(nulls, "dataset", "left")
         .select(
             "dataset",

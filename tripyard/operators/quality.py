@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .zones import sized_for_broadcast
-from pyspark.sql import types as T
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -208,3 +208,36 @@ def off_month(landing: DataFrame, pickup: str, service: str) -> DataFrame:
         *[F.col(c).cast("long").alias(c) for c in ("rows", "earlier", "later", "missing")],
         F.col("earliest_pickup").cast("timestamp"), F.col("latest_pickup").cast("timestamp"),
     )
+
+
+def gate_history(reports: DataFrame) -> DataFrame:
+    """Results of every check over time, from stored gate reports.
+
+    Of a run's repeated reports on one month only the newest counts, and a check listed
+    repeatedly in it counts once, with its most failures. ``previous_failures`` is the last
+    result before this one; ``failing_reports`` counts the failed ones in a row up to it.
+    Reports in which the check could not run are passed over.
+    """
+    run, check = ["gate", "service", "dataset_month", "run_id"], ["model", "check_name", "column_name"]
+    head = ["report_id", *run, "transformation_version", "recorded_at"]
+    newest = (
+        reports.dropDuplicates(["report_id"]).groupBy(*run)
+        .agg(F.max_by(F.struct("report_id", "transformation_version", "recorded_at", "results"),
+                      F.struct("recorded_at", "report_id")).alias("r"))
+        .select(*run, "r.*")
+    )
+    results = (
+        newest.select(*head, F.explode("results").alias("r")).filter(F.col("r").isNotNull())
+        .select(*head, "r.*").groupBy(*head, *check).agg(F.max("failures").alias("failures"))
+    )
+    history = Window.partitionBy("gate", "service", *check).orderBy("recorded_at", "report_id")
+    passes = F.count_if(F.col("failures") == 0).over(history)
+    streak = Window.partitionBy("gate", "service", *check, "_passes").orderBy("recorded_at", "report_id")
+    before = history.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        results.withColumn("passed", F.col("failures") == 0)
+        .withColumn("previous_failures", F.last("failures", ignorenulls=True).over(before))
+        .withColumn("_passes", passes)
+        .withColumn("failing_reports", F.when(F.col("passed").isNotNull(), F.count_if(~F.col("passed")).over(streak)))
+        .select(*head, *check, "failures", "passed", "previous_failures", "failing_reports")
+    )

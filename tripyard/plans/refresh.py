@@ -11,26 +11,28 @@ would be wrong, and stored percentiles cannot be merged).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..contracts import GOLD_CONTRACTS
 from ..functions.columns import month_label
 from ..operators import ledger as L
 from ..operators import quality as Q
-from ..operators.gold import to_gold, unify
-from ..operators.metrics import daily_metrics, dq_metrics, hourly_zone_metrics
+from ..operators.metrics import dq_metrics
 from ..operators.quarantine import quarantine
 from ..operators.silver import to_silver
 from ..operators.zones import sized_for_broadcast, zone_dimension
 from ..session import exists, pin_utc
-from ..sinks.writers import append_table, overwrite_months, replace_table, write_with_contract
+from ..sinks.writers import append_table, overwrite_months, replace_table
 from ..sources.landing import check_service, landing_path, with_lineage
+from ..sources.months import read_month_table
 from .context import RunContext
+from .gates import gold_suites, silver_suites
 from .layers import TRIP_TABLES, table
+from .stored import store, store_gold
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,10 @@ class Warehouse:
     def gold(self, name: str) -> str:
         return f"{self.root}/gold/{name}"
 
+    @property
+    def releases(self) -> str:
+        return f"{self.root}/ops/gold_releases"
+
     def dq(self, service: str) -> str:
         return f"{self.root}/ops/{service}_tripdata_dq_metrics_v1"
 
@@ -182,70 +188,48 @@ class Refresh:
         overwrite_months(rows, self.wh.bronze(service), months=[(year, month)])
 
     def silver(self, service: str, year: int, month: int) -> None:
-        bronze = self.spark.read.parquet(self.wh.bronze(service)).filter(
-            (F.col("source_year") == year) & (F.col("source_month") == month)
-        )
+        bronze = read_month_table(self.spark, self.wh.bronze(service), months=[(year, month)])
         overwrite_months(to_silver(bronze, service), self.wh.silver(service), months=[(year, month)])
 
     def _silver_table(self, service: str) -> DataFrame | None:
-        return self._written(self.wh.silver(service))
-
-    def gate(self) -> DataFrame:
-        """Silver checks before gold is published; the report is kept, and in
-        blocking mode a failure stops the run before any gold write."""
-        dim = self.spark.read.parquet(self.wh.zones)
-        suites = [Q.Suite("dim_taxi_zones_v1", dim, not_null=["location_id", "borough", "zone_name", "service_zone",
-                                                                 "is_airport_zone", "is_mapped_zone"], unique=["location_id"])]
-        for s in self.ctx.services:
-            silver = self._silver_table(s)
-            if silver is not None:
-                suites.append(Q.Suite(
-                    f"{s}_tripdata_silver", silver,
-                    not_null=["source_year", "source_month", "dataset_month", "pickup_ts", "pickup_date",
-                              "is_valid_trip", "dq_warning_count"],
-                    accepted_values={"service_type": (s,), "season_name": ("winter", "spring", "summer", "fall")},
-                    relationships={"pu_location_id": dim.select("location_id"), "do_location_id": dim.select("location_id")},
-                ))
-        report = Q.run_checks(suites, report_only=True)
-        path = f"{self.wh.quality}/run={self.ctx.run_id.replace(':', '-')}"
-        replace_table(report, path)
-        report = self.spark.read.parquet(path)
-        if self.block and report.filter(~F.col("passed")).limit(1).count() > 0:
-            raise Q.QualityGateFailed("silver checks failed; gold not published")
-        return report
+        path = self.wh.silver(service)
+        return read_month_table(self.spark, path) if exists(self.spark, path) else None
+
+    def _gate(self, name: str, suites: list[Q.Suite]) -> None:
+        """Run a gate and keep its report; in blocking mode a failure stops the run."""
+        report = store(Q.run_checks(suites, report_only=True), f"{self.wh.quality}/gate={name}/run={self.ctx.run_id.replace(':', '-')}")
+        if self.block and not report.filter(~F.col("passed")).isEmpty():
+            raise Q.QualityGateFailed(f"{name} checks failed; gold not published")
+
+    def gold(self, name: str) -> DataFrame | None:
+        """A gold table as last published."""
+        releases = self._written(self.wh.releases)
+        if releases is None:
+            return None
+        return self.spark.read.parquet(f"{releases.agg(F.max_by('folder', 'release')).first()[0]}/{name}")
+
+    def _release(self, folder: str) -> None:
+        """Make the gold tables in a folder the published ones, all at once."""
+        past = self._written(self.wh.releases)
+        number = 1 if past is None else past.agg(F.max("release")).first()[0] + 1
+        append_table(self.spark.createDataFrame([(number, folder)], "release long, folder string"), self.wh.releases)
 
     def publish_gold(self, months: list[tuple[str, int, int]]) -> None:
-        """Rebuild the gold facts, the unified fact, daily and hourly metrics and
-        the quarantine from silver; then the loaded months' quality metrics."""
-        replace_table(zone_dimension(self._t("taxi_zone_lookup")), self.wh.zones)
-        self.gate()
-        zones = sized_for_broadcast(self.spark.read.parquet(self.wh.zones))
-        facts = []
-        for s in self.ctx.services:
-            silver = self._silver_table(s)
-            if silver is None:
-                continue
-            path = self.wh.gold(f"{s}_trips_v1")
-            write_with_contract(to_gold(silver, zones, s), GOLD_CONTRACTS[s], path)
-            facts.append(self.spark.read.parquet(path))
-        if not facts:
+        """Rebuild all gold tables from silver in a new folder, check them as stored and
+        publish them together; then the quarantine and the loaded months' quality metrics.
+        A gate that blocks leaves the earlier gold tables published."""
+        dim = store(zone_dimension(self._t("taxi_zone_lookup")), self.wh.zones)
+        silver = {s: df for s in self.ctx.services if (df := self._silver_table(s)) is not None}
+        if not silver:
             return
-        unified = unify(*facts)
-        replace_table(unified, self.wh.gold("trips_v1"))
-        unified = self.spark.read.parquet(self.wh.gold("trips_v1"))
-        daily = daily_metrics(unified)
-        hourly = hourly_zone_metrics(unified)
-        replace_table(daily, self.wh.gold("daily_metrics_v1"))
-        replace_table(hourly, self.wh.gold("hourly_zone_metrics_v1"))
-        for s in self.ctx.services:
-            d = self.spark.read.parquet(self.wh.gold("daily_metrics_v1")).filter(F.col("service_type") == s)
-            h = self.spark.read.parquet(self.wh.gold("hourly_zone_metrics_v1")).filter(F.col("service_type") == s)
-            replace_table(d, self.wh.gold(f"{s}_daily_metrics_v1"))
-            replace_table(h, self.wh.gold(f"{s}_hourly_zone_metrics_v1"))
-        replace_table(quarantine(unified, self.ctx.now), self.wh.quarantine)
+        self._gate("silver", silver_suites(dim, silver))
+        folder = self.wh.gold(f"release-{uuid.uuid4().hex[:12]}")
+        tables = store_gold(silver, sized_for_broadcast(dim), folder)
+        self._gate("gold", gold_suites(dim, tables))
+        self._release(folder)
+        replace_table(quarantine(tables["trips_v1"], self.ctx.now), self.wh.quarantine)
         for s, y, m in months:
-            silver = self._silver_table(s)
-            metrics = dq_metrics(silver.filter((F.col("source_year") == y) & (F.col("source_month") == m)))
+            metrics = dq_metrics(silver[s].filter((F.col("source_year") == y) & (F.col("source_month") == m)))
             overwrite_months(metrics, self.wh.dq(s), keys=("metric_year", "metric_month"), months=[(y, m)])
 
     # ------------------------------------------------------------ run

@@ -48,3 +48,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose paths match a glob pattern, on the session's file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(f.getPath().toString()) for f in fs.globStatus(jpath) or []]

@@ -4,14 +4,13 @@ writes and append-only tables. Storage is partitioned Parquet."""
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MONTH_KEYS = ("source_year", "source_month")
+from ..session import matching
+from ..sources.months import MONTH_KEYS
 
 
 def _balanced(df: DataFrame, keys: Iterable[str]) -> DataFrame:
@@ -34,11 +33,9 @@ def overwrite_months(
     holds zero rows afterwards instead of its old rows.
     """
     keys = list(keys)
-    wanted = sorted({tuple(int(v) for v in m) for m in months or ()})
-    rows = Observation()
-    if wanted:
-        held = [F.count_if(reduce(and_, (F.col(k) == v for k, v in zip(keys, month)))) for month in wanted]
-        df = df.observe(rows, *(n.alias(f"month{i}") for i, n in enumerate(held)))
+    spark, root = df.sparkSession, path.rstrip("/")
+    wanted = sorted({"/".join(f"{k}={int(v)}" for k, v in zip(keys, month)) for month in months or ()})
+    before = {sub: matching(spark, f"{root}/{sub}/*") for sub in wanted}
     (
         _balanced(df, keys)
         .write.mode("overwrite")
@@ -46,14 +43,12 @@ def overwrite_months(
         .partitionBy(*keys)
         .parquet(path)
     )
-    if not wanted:
-        return
-    counts = rows.get
-    data_cols = [f for f in df.schema.fields if f.name not in keys]
-    empty = df.sparkSession.createDataFrame([], T.StructType(data_cols))
-    for month in (m for i, m in enumerate(wanted) if not counts[f"month{i}"]):
-        sub = "/".join(f"{k}={v}" for k, v in zip(keys, month))
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sub}")
+    # A write gives its files new names, so a month that still has its old ones got no rows.
+    stale = [sub for sub in wanted if matching(spark, f"{root}/{sub}/*") == before[sub]]
+    if stale:
+        empty = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name not in keys]))
+        for sub in stale:
+            empty.write.mode("overwrite").parquet(f"{root}/{sub}")
 
 
 def replace_table(df: DataFrame, path: str) -> None:
