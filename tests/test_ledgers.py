@@ -4,7 +4,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from tripyard.jobs.ledgers import stale_partitions_as_of
 from tripyard.operators import ledger as L
+from tripyard.plans.context import RunContext
 
 NOW = datetime(2024, 4, 1, 6, 0, tzinfo=timezone.utc)
 
@@ -132,3 +134,38 @@ def test_canonical_json(spark):
     udf = L.canonical_json_udf()
     out = df.select(udf("metadata_json").alias("j")).collect()[0].j
     assert out == '{"a": {"z": 1, "\\u00e9": "\\u00fc"}, "b": [2, 1]}'
+
+
+PROBES = ("service string, year int, month int, source_url string, probed_at timestamp, http_status int, "
+          "etag string, last_modified string, content_length bigint")
+
+
+def test_a_fingerprint_that_returns_is_a_new_version(spark):
+    def probe(day, etag, status=200):
+        return ("yellow", 2024, 1, "u", datetime(2024, 3, day, tzinfo=timezone.utc), status, etag, None, 1)
+
+    probes = spark.createDataFrame([probe(1, "a"), probe(2, None, 503), probe(3, "a"), probe(4, "b"), probe(5, "a"), probe(6, None)], PROBES)
+    landed = [_o("yellow", 2024, 1, "b", 1, at, last=None) for at in ("2024-03-09T00:00:00+00:00", "2024-03-08T23:30:00-01:00")]
+    got = L.source_versions(probes, _obs(spark, landed * 2)).orderBy("version_number").collect()
+    day = lambda t: t and t.day
+    assert [(r.version_number, r.etag, day(r.first_seen), day(r.last_seen), r.probes, day(r.replaced_at)) for r in got] == [
+        (1, "a", 1, 3, 2, 4), (2, "b", 4, 4, 1, 5), (3, "a", 5, 5, 1, 6), (4, None, 6, 6, 1, None)]
+    assert [r.landed_at for r in got] == [None, datetime(2024, 3, 9), None, None]
+
+
+def test_past_decisions_see_only_earlier_records(spark, scratch_dir):
+    def store(late):
+        folder = f"{scratch_dir}/{late}"
+        at = "2024-07-20T00:00:00+00:00"
+        markers = [_m(2024, 1, "gold", "v1", at)] + [_m(2024, 2, "gold", "v1", "2024-08-02T00:00:00+00:00")] * late
+        seen = [_o("yellow", 2024, 1, "a", 1, at)] + [_o("yellow", 2024, 1, "b", 1, "2024-08-02T00:00:00+00:00")] * late
+        probes = [("yellow", 2024, m, "u", datetime(2024, 7, 25, tzinfo=timezone.utc), 200, "b", seen[0][7], 1) for m in (1, 2)]
+        probes += [("yellow", 2024, 1, "u", datetime(2024, 8, 2, tzinfo=timezone.utc), 404, None, None, None)] * late
+        _markers(spark, markers).write.parquet(f"{folder}/stage_markers.parquet")
+        _obs(spark, seen).write.parquet(f"{folder}/source_observations.parquet")
+        spark.createDataFrame(probes, PROBES).write.parquet(f"{folder}/source_probe_history.parquet")
+        run = RunContext(services=("yellow",), start_year=2024, end=(2024, 3), version="v1",
+                         now=datetime(2024, 8, 1, tzinfo=timezone.utc))
+        return {r.month: r.decision for r in stale_partitions_as_of(spark, folder, [run]).collect()}
+
+    assert store(0) == store(1) == {1: "source_republish", 2: "new_month", 3: "skip_missing_source"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tripyard.jobs.refresh import manual_month_reload, monthly_refresh
+from tripyard.jobs.refresh import lakehouse_build, manual_month_reload, monthly_refresh
 from tripyard.plans.refresh import Refresh
 
 STAGES = ["bronze", "gold", "ingestion", "silver"]
@@ -42,3 +42,21 @@ def test_a_second_manual_reload_loads_again(spark, data_dir, scratch_dir, monkey
         assert stages(markers, "yellow", 2023, 1) == STAGES
     assert spark.read.parquet(f"{scratch_dir}/ops/pipeline_state").count() == 8
     assert published == [("yellow", 2023, 1)] * 2
+
+
+def test_a_build_publishes_every_table_with_all_trips(spark, data_dir, scratch_dir):
+    base = f"{data_dir}/sf0.001"
+    first = {(r.layer, r.table_name): r for r in lakehouse_build(spark, base, warehouse=scratch_dir).collect()}
+    assert len(first) == 18
+    trips = {s: spark.read.parquet(f"{base}/{s}_tripdata.parquet").count() for s in ("yellow", "green")}
+    for (layer, name), row in first.items():
+        if name in ("taxi_zone_lookup_raw", "dim_taxi_zones_v1"):
+            assert row.n_rows == 265 and row.trips is None
+        elif layer == "quarantine":
+            assert 0 < row.trips < sum(trips.values())
+        else:
+            assert row.trips == trips.get(name.split("_")[0], sum(trips.values())), name
+    markers = spark.read.parquet(f"{scratch_dir}/ops/pipeline_state")
+    assert markers.groupBy("stage").count().select("count").distinct().collect() == [(36 + 33,)]
+    again = lakehouse_build(spark, base, warehouse=scratch_dir)
+    assert {(r.layer, r.table_name): r for r in again.collect()} == first

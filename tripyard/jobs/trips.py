@@ -22,6 +22,7 @@ from ..operators.zones import zone_dimension
 from ..plans.layers import DEFAULT_NOW, Lakehouse, table
 from ..session import pin_utc, run_dir
 from ..sinks.writers import overwrite_months, replace_table, write_with_contract
+from ..sources.landing import with_file
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -137,12 +138,7 @@ def zone_reference_load(spark: SparkSession, base: str, now: datetime = DEFAULT_
     pin_utc(spark)
     lookup = table(spark, base, "taxi_zone_lookup")
     root = run_dir(spark, "zones")
-    bronze = lookup.select(
-        "LocationID", "Borough", "Zone", "service_zone",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(now).cast("timestamp").alias("ingested_at"),
-    )
-    replace_table(bronze, f"{root}/taxi_zone_lookup_raw")
+    replace_table(with_file(lookup, now), f"{root}/taxi_zone_lookup_raw")
     dim = zone_dimension(spark.read.parquet(f"{root}/taxi_zone_lookup_raw"))
     replace_table(dim, f"{root}/dim_taxi_zones_v1")
     return spark.read.parquet(f"{root}/dim_taxi_zones_v1")

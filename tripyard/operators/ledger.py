@@ -8,6 +8,7 @@ A dataset-month is keyed by (service, year, month).
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -157,6 +158,30 @@ def current_sources(observations: DataFrame) -> DataFrame:
     )
 
 
+def source_versions(probes: DataFrame, observations: DataFrame) -> DataFrame:
+    """Every version of each upstream file: a run of successful probes with one fingerprint.
+
+    A fingerprint that returns after another one is a new version. ``landed_at`` is the
+    first observation of the month with the version's fingerprint, NULL if never landed.
+    """
+    history = Window.partitionBy(*KEY).orderBy("probed_at", *FINGERPRINT)
+    fingerprint = F.struct(*FINGERPRINT)
+    starts = ~fingerprint.eqNullSafe(F.lag(fingerprint).over(history))
+    versions = (
+        probes.filter(F.col("http_status") == 200).withColumn("_starts", starts)
+        .withColumn("version_number", F.count_if("_starts").over(history).cast("int"))
+        .groupBy(*KEY, "version_number", *FINGERPRINT)
+        .agg(F.min("probed_at").alias("first_seen"), F.max("probed_at").alias("last_seen"), F.count("*").alias("probes"))
+    )
+    landed = observations.groupBy(*KEY, *FINGERPRINT).agg(F.min(iso_instant(F.col("observed_at"))).alias("landed_at"))
+    match = reduce(Column.__and__, [F.col(f"v.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*KEY, *FINGERPRINT)])
+    following = F.lead("first_seen").over(Window.partitionBy(*KEY).orderBy("version_number"))
+    return versions.withColumn("replaced_at", following).alias("v").join(landed.alias("o"), match, "left").select(
+        *[F.col(f"v.{c}") for c in (*KEY, "version_number", *FINGERPRINT, "first_seen", "last_seen", "probes", "replaced_at")],
+        "landed_at",
+    )
+
+
 def latest_probes(probes: DataFrame) -> DataFrame:
     """The newest HEAD probe of each month; fingerprint NULL unless found (200)."""
     latest = _latest(

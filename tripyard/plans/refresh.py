@@ -27,7 +27,7 @@ from ..operators.silver import to_silver
 from ..operators.zones import sized_for_broadcast, zone_dimension
 from ..session import exists, pin_utc
 from ..sinks.writers import append_table, overwrite_months, replace_table
-from ..sources.landing import check_service, landing_path, with_lineage
+from ..sources.landing import check_service, landing_path, with_file, with_lineage
 from ..sources.months import read_month_table
 from .context import RunContext
 from .gates import gold_suites, silver_suites
@@ -57,6 +57,10 @@ class Warehouse:
     def dq(self, service: str) -> str:
         return f"{self.root}/ops/{service}_tripdata_dq_metrics_v1"
 
+    @property
+    def bronze_zones(self) -> str:
+        return f"{self.root}/bronze/taxi_zone_lookup_raw"
+
     @property
     def zones(self) -> str:
         return f"{self.root}/silver/dim_taxi_zones_v1"
@@ -147,7 +151,9 @@ class Refresh:
         return {r[0] for r in rows}
 
     def _mark(self, service: str, year: int, month: int, stage: str) -> None:
-        months = self.spark.createDataFrame([(service, year, month)], "service string, year int, month int")
+        self._mark_all(self.spark.createDataFrame([(service, year, month)], "service string, year int, month int"), stage)
+
+    def _mark_all(self, months: DataFrame, stage: str) -> None:
         c = self.ctx
         append_table(
             L.stage_marker_rows(months, stage, root=c.root, recorded_at=c.now, version=c.version,
@@ -214,9 +220,10 @@ class Refresh:
         number = 1 if past is None else past.agg(F.max("release")).first()[0] + 1
         append_table(self.spark.createDataFrame([(number, folder)], "release long, folder string"), self.wh.releases)
 
-    def publish_gold(self, months: list[tuple[str, int, int]]) -> None:
+    def publish_gold(self, months: list[tuple[str, int, int]] | None = None) -> None:
         """Rebuild all gold tables from silver in a new folder, check them as stored and
-        publish them together; then the quarantine and the loaded months' quality metrics.
+        publish them together; then the quarantine and the quality metrics of the loaded
+        months, or of all months if none are named.
         A gate that blocks leaves the earlier gold tables published."""
         dim = store(zone_dimension(self._t("taxi_zone_lookup")), self.wh.zones)
         silver = {s: df for s in self.ctx.services if (df := self._silver_table(s)) is not None}
@@ -228,12 +235,50 @@ class Refresh:
         self._gate("gold", gold_suites(dim, tables))
         self._release(folder)
         replace_table(quarantine(tables["trips_v1"], self.ctx.now), self.wh.quarantine)
-        for s, y, m in months:
+        if months is None:
+            for s, df in silver.items():
+                overwrite_months(dq_metrics(df), self.wh.dq(s), keys=("metric_year", "metric_month"))
+        for s, y, m in months or ():
             metrics = dq_metrics(silver[s].filter((F.col("source_year") == y) & (F.col("source_month") == m)))
             overwrite_months(metrics, self.wh.dq(s), keys=("metric_year", "metric_month"), months=[(y, m)])
 
     # ------------------------------------------------------------ run
 
+    def build(self) -> None:
+        """Load every landed month of every service and publish all tables. Each stage is
+        one write over all months, and their markers follow it."""
+        replace_table(with_file(self._t("taxi_zone_lookup"), self.ctx.now), self.wh.bronze_zones)
+        loaded = []
+        for s in self.ctx.services:
+            overwrite_months(with_lineage(self._t(TRIP_TABLES[s]), self.ctx.now), self.wh.bronze(s))
+            bronze = read_month_table(self.spark, self.wh.bronze(s))
+            months = bronze.where("dataset_month is not null").select(
+                F.lit(s).alias("service"), F.col("source_year").alias("year"), F.col("source_month").alias("month")
+            ).distinct()
+            self._mark_all(months, "ingestion")
+            self._mark_all(months, "bronze")
+            overwrite_months(to_silver(bronze, s), self.wh.silver(s))
+            self._mark_all(months, "silver")
+            loaded.append(months)
+        self.publish_gold()
+        for months in loaded:
+            self._mark_all(months, "gold")
+
+    def published(self) -> dict[tuple[str, str], DataFrame]:
+        """Every table that a build writes, as stored, by layer and name."""
+        names = ("trips_v1", "daily_metrics_v1", "hourly_zone_metrics_v1")
+        gold = [*names, *(f"{s}_{name}" for s in self.ctx.services for name in names)]
+        plain = {("bronze", "taxi_zone_lookup_raw"): self.wh.bronze_zones, ("silver", "dim_taxi_zones_v1"): self.wh.zones,
+                 ("quarantine", "trip_anomalies_v1"): self.wh.quarantine}
+        plain |= {("ops", f"{s}_tripdata_dq_metrics_v1"): self.wh.dq(s) for s in self.ctx.services}
+        months = {("bronze", f"{s}_tripdata_raw"): self.wh.bronze(s) for s in self.ctx.services}
+        months |= {("silver", f"{s}_tripdata_silver"): self.wh.silver(s) for s in self.ctx.services}
+        return (
+            {key: read_month_table(self.spark, path) for key, path in months.items()}
+            | {key: self.spark.read.parquet(path) for key, path in plain.items()}
+            | {("gold", name): self.gold(name) for name in gold}
+        )
+
     def load(self, months: list[dict], complete_requests: bool) -> DataFrame:
         """Run every stage of each month in order, skipping stages this run has
         already marked (a restart), then publish gold and complete requests."""

@@ -139,6 +139,15 @@ def with_lineage(trips: DataFrame, now: datetime, year: int | None = None, month
     )
 
 
+def with_file(lookup: DataFrame, now: datetime) -> DataFrame:
+    """Bronze rows of a zone lookup read from Parquet: its columns, the file and the load time."""
+    return lookup.select(
+        "LocationID", "Borough", "Zone", "service_zone",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(now).cast("timestamp").alias("ingested_at"),
+    )
+
+
 ZONE_CSV_SCHEMA = T.StructType(
     [T.StructField(f"_c{i}", T.StringType()) for i in range(4)]
 )
