@@ -31,7 +31,8 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the whole text. A text over ``STRETCH`` characters is encoded in
-        stretches that end where a word ends, which gives the same tokens."""
+        stretches that end where a word ends, which gives the same tokens. One without any
+        space ends where it is full; the tokens still give back the whole text."""
         encoder, _ = _built(self.file.value)
         if len(text) <= STRETCH:
             return np.array(encoder.encode_ordinary(text), np.int32)
