@@ -55,6 +55,13 @@ def test_groups_match_all_pairs_also_in_split_buckets(spark, monkeypatch):
         assert {p: found.get(p, p) for p in prints} == groups(sorted(prints))
 
 
+def test_pairs_that_differ_in_the_sign_bit_are_linked():
+    for other in (1 << 20, 1 << 20 | 1 << 41, 1):
+        a, b = simhash.signed(12345 << 21), simhash.signed(12345 << 21 ^ 1 << 63 ^ other)
+        more, less = simhash.within(np.array([a, b], np.int64), 3)
+        assert set(zip(more.tolist(), less.tolist())) == {(max(a, b), min(a, b))}
+
+
 def test_long_chains_join(spark):
     order = np.random.default_rng(3).permutation(60).tolist()
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")

@@ -54,6 +54,7 @@ def signed(x: int) -> int:
 def within(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that span the groups of one bucket: each fingerprint with an earlier one of
     its group, where neighbours differ in at most ``radius`` bits."""
+    # Bits are counted on unsigned values: of a signed one, numpy counts those of its absolute value.
     left, a, b = np.unique(prints), [], []
     while len(left):
         edge, left = left[:1], left[1:]
@@ -61,7 +62,7 @@ def within(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         while len(edge) and len(left):
             near = np.zeros(len(left), bool)
             for at in range(0, len(edge), 256):
-                near |= (np.bitwise_count(edge[at:at + 256, None] ^ left) <= radius).any(0)
+                near |= (np.bitwise_count((edge[at:at + 256, None] ^ left).view(np.uint64)) <= radius).any(0)
             edge, left = left[near], left[~near]
             a.append(edge)
             b.append(np.full(len(edge), root))
