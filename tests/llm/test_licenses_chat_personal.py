@@ -21,6 +21,80 @@ def test_licenses(docs, odd):
     assert scan(docs([])).count() == 0
 
 
+MIT = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+APACHE = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+BSD = """Copyright (c) 2020, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v.
+2.0. If a copy of the MPL was not distributed with this file, You can obtain one
+at https://mozilla.org/MPL/2.0/.
+"""
+
+
+def test_licenses_in_their_usual_layout(docs):
+    texts = {"MIT": MIT, "Apache-2.0": APACHE, "BSD-2-Clause": BSD, "MPL-2.0": MPL}
+    layouts = [
+        lambda t: t, lambda t: t.replace("\n", "\r\n"), lambda t: re.sub(r"\n\s*\n", "\n", re.sub(r"(?s).*Writer\n", "", t)),
+        lambda t: re.sub("(?m)^", "# ", t), lambda t: re.sub("(?m)^", "//", t), lambda t: "/*\n" + re.sub("(?m)^", " * ", t) + "/\nint x;",
+        lambda t: re.sub(r"(?m)^[12]\. ", "  * ", t),
+    ]
+    rows = [(name, layout(text)) for name, text in texts.items() for layout in layouts]
+    rows += [
+        ("MIT", "Released under the MIT License. 3 files follow."), ("MIT", "/*\n * SPDX-License-Identifier: MIT\n */"),
+        ("Apache-2.0", APACHE.replace('2.0 (the', '2.0\n(the')),
+    ]
+    found = {r.doc_id: (r.licenses, r.n_matches) for r in scan(docs([(i, t) for i, (_, t) in enumerate(rows)])).collect()}
+    assert found == {i: ([name], 1) for i, (name, _) in enumerate(rows)}
+
+
 def test_chats_read_back(spark):
     # Made-up turns, some of which imitate the template's marks.
     turns = [

@@ -18,8 +18,13 @@ NORMAL = (
     (r"\bunder (the terms of )?(the )?", "under "),
     (r"^ | $", ""),
 )
-#: A sentence ends at a full stop before white space, unless a number follows (as in "v. 2.0"), or at an empty line.
-SENTENCE_END = r"(?<=[.!?])\s+(?=[^\s0-9])|\n\s*\n"
+#: A sentence ends at a full stop before white space, unless it is that of "v." before a number (as in "v. 2.0"); after
+#: the colon that opens a list of conditions; after the address of the Apache licence; and at a line without letters or
+#: digits, which is how an empty line looks behind comment marks.
+SENTENCE_END = (
+    r"(?=\s)(?:(?<=[.!?])(?!(?<=\b[vV]\.)\W+[0-9])|(?<=conditions:)|(?<=are met:)|(?<=/LICENSE-2\.0))\s+"
+    r"|\n[^A-Za-z0-9\n]*\n"
+)
 
 #: Names by which one-sentence notices refer to each licence.
 NAMES = {
@@ -42,7 +47,8 @@ NAMES = {
 #: Licence texts and headers, sentence by sentence.
 TEXTS = {
     "MIT": (
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.',
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:',
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.',
     ),
     "Apache-2.0": (
@@ -106,9 +112,10 @@ def scan_text(text: Column) -> Column:
     """A struct of the licences in a text: ``licenses`` in order of appearance, and
     ``sentence_ids``, all known sentences in order.
 
-    Sentences may run over several lines, behind comment marks; each line is looked up as
-    well, as notices often follow a heading without a full stop. A rule matches where its
-    sentences follow each other with no other known sentence between; longer rules win.
+    Sentences may run over several lines, behind comment marks. The lines of an unknown one
+    are looked up each, as notices often follow a heading without a full stop. A rule
+    matches where its sentences follow each other with no other known sentence between;
+    longer rules win.
     """
     ids, sequences = known()
     lookup = F.create_map(*(F.lit(x) for pair in ids.items() for x in pair))
@@ -125,10 +132,11 @@ def scan_text(text: Column) -> Column:
         return F.try_element_at(lookup, sentence)
 
     sentences = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s: s.rlike(hint))
-    parts = F.flatten(F.transform(sentences, lambda s: F.when(
-        s.contains("\n"), F.concat(F.array(s), F.filter(F.split(s, "\n"), lambda line: line.rlike(hint)))
-    ).otherwise(F.array(s))))
-    found = F.filter(F.transform(parts, identify), lambda i: i.isNotNull())
+    whole = F.transform(sentences, lambda s: F.struct(s.alias("text"), identify(s).alias("id")))
+    parts = F.flatten(F.transform(whole, lambda s: F.when(
+        s.id.isNull() & s.text.contains("\n"), F.transform(F.filter(F.split(s.text, "\n"), lambda line: line.rlike(hint)), identify)
+    ).otherwise(F.array(s.id))))
+    found = F.filter(parts, lambda i: i.isNotNull())
     rules = "|".join(sorted(sequences, key=lambda s: (-s.count(" "), s)))
     matches = F.regexp_extract_all(F.array_join(found.cast("array<string>"), " "), F.lit(rf"(?<!\S)({rules})(?!\S)"))
     return F.struct(F.transform(matches, lambda m: names[m]).alias("licenses"), found.alias("sentence_ids"))
