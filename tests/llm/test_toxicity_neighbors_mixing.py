@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.llm import neighbors
 from tripyard.llm.mixing import min_cost_flow, mix, mixed_documents, targets
 from tripyard.llm.neighbors import search
 from tripyard.llm.toxicity import learn, score
@@ -54,6 +55,16 @@ def test_neighbors_against_all_pairs(spark):
     assert search(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_small_partitions_still_give_all_neighbors(spark, monkeypatch):
+    # Files a vector by its larger coordinate; the third partition stays empty.
+    router = neighbors.Router([np.eye(2), np.zeros(2), np.eye(2, 3), np.array([0, 0, 0.5])], probes=1)
+    monkeypatch.setattr(neighbors, "learn_partitions", lambda sample: router)
+    rows = [(i, [2.0 + i, 1.0]) for i in range(3)] + [(i, [1.0, float(i)]) for i in range(3, 40)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = search(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, *range(3, 11)]
+
+
 def test_targets_and_flow():
     assert targets({"a": 100, "b": 100, None: 100}) == {"a": 200.0, "b": pytest.approx(250 / 3), None: pytest.approx(500 / 3)}
     # The shared documents go to the source that would else repeat its own.

@@ -84,8 +84,8 @@ class Router:
         return self.logits(vectors).argmax(1)
 
     def likely(self, vectors: np.ndarray) -> np.ndarray:
-        """The partitions to search for each vector, most probable first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")[:, : self.probes]
+        """All partitions for each vector, most probable first; ``probes`` of them are searched at least."""
+        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
 
 
 def train_router(vectors: np.ndarray, wanted: np.ndarray, rng: np.random.Generator) -> Router:
@@ -128,7 +128,6 @@ def learn_partitions(sample: np.ndarray, seed: int = 3) -> Router:
     wanted = np.stack([np.bincount(part[g], minlength=PARTITIONS) / len(g) for g in graph])
     router = train_router(rest, wanted, rng)
     home = router.home(rest)
-    router.probes = PARTITIONS
     rank = np.argsort(router.likely(held), axis=1)  # of each partition, for each vector held back
     ranks = np.take_along_axis(rank, home[nearest(held, rest, GRAPH_NEIGHBORS)], axis=1)
     found = np.array([(ranks < n).mean() for n in range(1, PARTITIONS + 1)])
@@ -168,7 +167,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "emb
     ``is_query`` holds.
 
     Every vector is filed under its most probable partition; a query is compared with all
-    vectors of the partitions most probable for it. A partition of any size is searched in
+    vectors of the partitions most probable for it, and of further ones until these hold over
+    ``k`` vectors, so that none gets fewer neighbours than exist. A partition of any size is searched in
     blocks of ``VECTOR_BLOCK`` by ``QUERY_BLOCK``, so one that holds most vectors is split too.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the distance in double
@@ -189,15 +189,19 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "emb
                 continue
             x = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
             likely = router.likely(x).astype(np.int32)
-            searched = [p if q else None for p, q in zip(likely.tolist(), batch.column(2).to_pylist())]
+            order = [p if q else None for p, q in zip(likely.tolist(), batch.column(2).to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(likely[:, 0]), pa.array(searched, pa.list_(pa.int32()))],
-                names=["vec_id", "vector", "part", "searched"],
+                [batch.column(0), batch.column(1), pa.array(likely[:, 0]), pa.array(order, pa.list_(pa.int32()))],
+                names=["vec_id", "vector", "part", "likely"],
             )
 
-    index = stored(rows.mapInArrow(route, "vec_id bigint, vector array<double>, part int, searched array<int>"), "vector-index")
-    asked = index.where("searched is not null").select(
-        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode("searched").alias("part")
+    index = stored(rows.mapInArrow(route, "vec_id bigint, vector array<double>, part int, likely array<int>"), "vector-index")
+    filed = {r.part: r.n for r in index.groupBy("part").agg(F.countDistinct("vec_id").alias("n")).collect()}  # a row for each partition
+    sizes = F.array(*(F.lit(filed.get(p, 0)).cast("long") for p in range(router.layers[-1].size)))
+    before = lambda i: F.aggregate(F.slice("likely", F.lit(1), i), F.lit(0).cast("long"), lambda n, p: n + sizes[p])
+    searched = F.filter("likely", lambda p, i: (i < router.probes) | (before(i) <= k))
+    asked = index.where("likely is not null").select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode(searched).alias("part")
     )
     blocks = lambda df, size, name: df.groupBy("part").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
     # One row for each partition.
