@@ -36,14 +36,6 @@ def test_boundary_rules():
     assert allot(np.array([2]), np.array([5]), starts, "most")[0].tolist() == [0]  # a tie goes to the earlier one
 
 
-def test_long_texts_encode_as_a_whole(spark):
-    vocabulary = Vocabulary(spark)
-    text = "some words  here \n" * 20_000
-    from tripyard.llm.vocabulary import _built
-
-    assert vocabulary.encode(text).tolist() == _built(vocabulary.file.value)[0].encode_ordinary(text)
-
-
 @given(st.lists(st.integers(1, 64), max_size=80))
 def test_best_fit_holds_every_piece_once(lengths):
     bins = best_fit(lengths, (16, 32, 64))

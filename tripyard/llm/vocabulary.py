@@ -1,62 +1,123 @@
-"""A byte-level BPE vocabulary that travels to the executors."""
+"""Token vocabularies that travel to the executors."""
 
 from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
+import sentencepiece
 import tiktoken
 from pyspark.sql import SparkSession
 
-#: How the rank files split a text before merging bytes.
+#: How byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The rank file used by default; it is made for several languages.
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Longest stretch of text encoded in one call.
-STRETCH = 100_000
+#: White space as ``SPLIT`` knows it, in runs that are too long for its look-ahead.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
+
+
+def _shared(spark: SparkSession, path: str | None, name: str):
+    """Broadcast a vocabulary file (a few MB at most), so that executors need no copy of it."""
+    path = path or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(path, name) if os.path.isdir(path) else path, "rb") as f:
+        return spark.sparkContext.broadcast(f.read())
 
 
 class Vocabulary:
-    """Encodes texts on the executors. The rank file (under 1 MB) is read once on
-    the driver and broadcast, so the executors need no copy of it."""
+    """A byte-level BPE vocabulary: a rank file, or the JSON file of a tokenizer whose ids are ranks.
+
+    ``path`` is the file or the folder that holds ``name``. Special tokens are never used; their
+    strings in a text are plain text.
+    """
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        path = path or os.environ["TOKENIZER_DIR"]
-        if os.path.isdir(path):
-            path = os.path.join(path, RANKS)
-        with open(path, "rb") as f:
-            self.file = spark.sparkContext.broadcast(f.read())
+    def __init__(self, spark: SparkSession, path: str | None = None, name: str = RANKS):
+        self.file = _shared(spark, path, name)
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of the whole text. A text over ``STRETCH`` characters is encoded in
-        stretches that end where a word ends, which gives the same tokens. One without any
-        space ends where it is full; the tokens still give back the whole text."""
-        encoder, _ = _built(self.file.value)
-        if len(text) <= STRETCH:
-            return np.array(encoder.encode_ordinary(text), np.int32)
-        parts, at = [], 0
-        while at < len(text):
-            end = at + STRETCH
-            if end < len(text):
-                space = text.rfind(" ", at + 1, end)
-                while space > at and text[space + 1].isspace():
-                    space = text.rfind(" ", at + 1, space)
-                end = space if space > at else end
-            parts.append(np.array(encoder.encode_ordinary(text[at:end]), np.int32))
+        """Token ids of the whole text, however long it is."""
+        encoder, spaces, _ = _built(self.file.value)
+        if len(text) < 20_000 or not LONG_SPACE.search(text):
+            return encoder.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        return np.concatenate([
+            (spaces if space else encoder).encode_to_numpy(piece, disallowed_special=()) for piece, space in self._stretches(text)
+        ]).astype(np.int32)
+
+    @staticmethod
+    def _stretches(text: str) -> Iterator[tuple[str, bool]]:
+        """The text cut around long runs of white space, where pieces end anyway: such a run is a
+        piece of its own, but for its last character if anything follows."""
+        at = 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            yield text[at:run.start()], False
+            yield text[run.start():end], True
             at = end
-        return np.concatenate(parts)
+        yield text[at:], False
+
+    def pieces(self) -> list[bytes]:
+        """The bytes that each token stands for, by id."""
+        return _built(self.file.value)[2]
 
     def widths(self, ids: np.ndarray) -> np.ndarray:
         """How many bytes of UTF-8 each token covers."""
-        return _built(self.file.value)[1][ids]
+        return _widths(self.file.value)[ids]
+
+
+class PieceVocabulary:
+    """A SentencePiece vocabulary. It puts a space before each text."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None, name: str = "piece_bpe_32k.model"):
+        self.file = _shared(spark, path, name)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(_piece_model(self.file.value)[0].encode(text, num_threads=1), np.int32)
+
+    def pieces(self) -> list[bytes]:
+        return _piece_model(self.file.value)[1]
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in tokenizer JSON files: printable bytes of Latin-1
+    stand for themselves, the others follow from code point 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _ranks(file: bytes) -> dict[bytes, int]:
+    if file.lstrip()[:1] != b"{":
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
+    content, letters = json.loads(file), byte_letters()
+    special = {t["content"] for t in content["added_tokens"]}
+    return {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
 
 
 @functools.lru_cache(maxsize=2)
-def _built(file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
-    widths = np.zeros(max(ranks.values()) + 1, np.int64)
+def _built(file: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, list[bytes]]:
+    """The encoder, one that takes a text as a single piece, and the tokens' bytes."""
+    ranks = _ranks(file)
+    pieces = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        widths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), widths
+        pieces[rank] = token
+    encoder = lambda pattern: tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoder(SPLIT), encoder(r"(?s:.+)"), pieces
+
+
+@functools.lru_cache(maxsize=2)
+def _widths(file: bytes) -> np.ndarray:
+    return np.array([len(p) for p in _built(file)[2]], np.int64)
+
+
+@functools.lru_cache(maxsize=2)
+def _piece_model(file: bytes) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
+    model = sentencepiece.SentencePieceProcessor(model_proto=file)
+    return model, [
+        bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
+        for i in range(model.get_piece_size())
+    ]
