@@ -187,12 +187,11 @@ def repair(turns: DataFrame) -> DataFrame:
 
 
 def repaired(turns: DataFrame) -> DataFrame:
-    edits = plan_edits(turns)
-    same = edits.conv_id.eqNullSafe(turns.conv_id) & (edits.at == turns.at)
+    own = turns.select(F.col("conv_id").alias("own_conv"), F.col("at").alias("own_at"), "turn", "role", "text", "fault")
     cost = F.create_map(*(F.lit(x) for pair in COSTS.items() for x in pair))[F.col("edit")]
-    cut_off = F.when((F.col("edit") != "D") & (turns.fault == "truncated"), CUT_OFF).otherwise(0)
-    return edits.join(turns, same, "left").select(
-        edits.conv_id, "step", "edit", "turn", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+    cut_off = F.when((F.col("edit") != "D") & (F.col("fault") == "truncated"), CUT_OFF).otherwise(0)
+    return plan_edits(turns).join(own, F.expr("conv_id <=> own_conv and at = own_at"), "left").select(
+        "conv_id", "step", "edit", "turn", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         (cost + cut_off).cast("long").alias("cost"),
     )
 
@@ -228,17 +227,16 @@ def repair_report(turns: DataFrame, conversations: DataFrame | None = None) -> D
     before), ``cost``, ``audit`` and ``repaired_sha256``. One without turns has zeros and an empty audit.
     """
     rows = stored(judged(turns), "judged-turns")
-    count = lambda condition: F.count_if(condition)
     faults = rows.groupBy("conv_id").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - count(F.col("new_turn")), F.lit(0)).alias("gaps"),
-        *(count(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")), count(~F.col("follows")).alias("illegal"),
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_if(F.col("new_turn")), F.lit(0)).alias("gaps"),
+        *(F.count_if(F.col("fault") == f).alias(f) for f in ("blank", "duplicate", "truncated")), F.count_if(~F.col("follows")).alias("illegal"),
     )
     wanted = (turns if conversations is None else conversations).select(F.col("conv_id").cast("long").alias("wanted")).distinct()
-    same = lambda df: F.col("wanted").eqNullSafe(df.conv_id)
     done = digests(repaired(rows))
+    same = F.expr("wanted <=> conv_id")
     number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     text = lambda name, default: F.coalesce(name, F.lit(default)).alias(name)
-    return wanted.join(faults, same(faults), "left").drop("conv_id").join(done, same(done), "left").select(
+    return wanted.join(faults, same, "left").drop("conv_id").join(done, same, "left").select(
         F.col("wanted").alias("conv_id"), *map(number, ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")),
         text("audit", ""), text("repaired_sha256", sha256().hexdigest()),
     )
