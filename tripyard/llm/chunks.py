@@ -54,7 +54,9 @@ def questions(chunk: int, keys: np.ndarray, records: np.ndarray, parts: int, not
     pieces = [p.tobytes() for p in np.split(records[order], starts[1:])] if len(own) else []
     if note and not pieces:
         own, pieces = np.array([chunk % parts], np.int32), [b""]
-    notes = [note or None] + [None] * (len(pieces) - 1) if pieces else []
+    notes: list[bytes | None] = [None] * len(pieces)
+    if note:  # on any of the rows, so that no part gets the notes of all chunks
+        notes[hash((chunk, parts)) % len(pieces)] = note
     return pa.RecordBatch.from_arrays(
         [pa.array([chunk] * len(pieces), pa.int64()), pa.array(own, pa.int32()), pa.array(pieces, pa.binary()), pa.array(notes, pa.binary())],
         schema=ASKED_SCHEMA,

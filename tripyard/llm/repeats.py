@@ -194,14 +194,17 @@ def without_repeats(
                 order = np.array([np.iinfo(np.int64).max if i is None else i for i in ids], np.int64)
                 records["doc"], records["at"] = order[np.searchsorted(words.begins, starts, "right") - 1], starts
                 first = earliest(records["high"], records["low"], starts)
-                yield questions(chunk, records["high"][first], records[first], n_parts, starts[~first].astype("<i4").tobytes())
+                again = np.zeros(len(words.is_mark), bool)
+                again[starts[~first]] = True
+                yield questions(chunk, records["high"][first], records[first], n_parts, np.packbits(again).tobytes())
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, (ids, answers, notes) in enumerate(zip(*(batch.column(i).to_pylist() for i in range(1, 4)))):
                 split = [t.split() for t in texts_of(batch, at)]
                 first, size = begins(split)
-                gone = covered(np.concatenate([joined(answers), joined(notes)]), window, size)
+                again = np.unpackbits(np.frombuffer(b"".join(notes or []), np.uint8))
+                gone = covered(np.concatenate([joined(answers), np.flatnonzero(again)]), window, size)
                 removed = np.add.reduceat(gone, first, dtype=np.int64)
                 kept = [
                     b" ".join(x for x, out in zip(own, gone[begin:begin + len(own)].tolist()) if not out)
