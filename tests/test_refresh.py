@@ -27,10 +27,12 @@ def test_a_stopped_month_is_finished_by_the_next_run(spark, data_dir, scratch_di
             monthly_refresh(spark, base, warehouse=scratch_dir)
     published = []
     monkeypatch.setattr(Refresh, "publish_gold", lambda self, months: published.extend(months))
-    begun = spark.read.parquet(f"{scratch_dir}/ops/pipeline_state").select("service", "year", "month").first()
+    begun = spark.read.parquet(f"{scratch_dir}/ops/loads_started").select("service", "year", "month").first()
     monkeypatch.setattr(Refresh, "plan", lambda self: [])  # only what had stopped
     assert stages(monthly_refresh(spark, base, warehouse=scratch_dir), *begun) == STAGES
     assert tuple(begun) in published
+    landed = spark.read.parquet(f"{scratch_dir}/ops/source_metadata_audit").select("service", "year", "month").collect()
+    assert begun in landed  # else a later replacement upstream would go unnoticed
     assert monthly_refresh(spark, base, warehouse=scratch_dir).count() == 0
 
 

@@ -40,8 +40,8 @@ def count_if(cond: Column) -> Column:
 
 
 def month_label(year: Column, month: Column) -> Column:
-    """Zero-padded 'YYYY-MM'."""
-    return F.format_string("%04d-%02d", year, month)
+    """Zero-padded 'YYYY-MM', NULL without a year or month."""
+    return F.when(year.isNotNull() & month.isNotNull(), F.format_string("%04d-%02d", year, month))
 
 
 def path_year(path: Column) -> Column:
@@ -59,10 +59,13 @@ def path_service(path: Column) -> Column:
 
 def path_dataset(path: Column) -> Column:
     """'YYYY-MM' of a landing path, NULL when the path has no month."""
-    return F.when(
-        path_year(path).isNotNull() & path_month(path).isNotNull(),
-        month_label(path_year(path), path_month(path)),
-    )
+    return month_label(path_year(path), path_month(path))
+
+
+def in_month(path: Column, year: int, month: int) -> Column:
+    """Whether a landing path lies in a month's folder, whatever its file is called. A plain
+    text condition, so it reaches the Parquet scan."""
+    return path.contains(f"/year={year:04d}/month={month:02d}/")
 
 
 def iso_instant(text: Column) -> Column:

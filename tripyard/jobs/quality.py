@@ -81,9 +81,9 @@ def layer_counts(landing: DataFrame, bronze: DataFrame, silver: DataFrame, gold:
         return df.groupBy(month.alias("dataset_month")).agg(F.count(F.lit(1)).alias(name))
 
     out = count(landing, path_dataset(F.col("source_file")), "landing_rows")
-    for df, name in ((bronze, "bronze_rows"), (silver, "silver_rows"), (gold, "gold_rows")):
-        out = out.join(count(df, F.col("dataset_month"), name), "dataset_month", "left")
-    out = out.join(count(quarantined, F.col("dataset_month"), "quarantine_rows"), "dataset_month", "left")
+    for df, name in ((bronze, "bronze_rows"), (silver, "silver_rows"), (gold, "gold_rows"), (quarantined, "quarantine_rows")):
+        rows = count(df, F.col("dataset_month"), name).withColumnRenamed("dataset_month", "_month")
+        out = out.join(rows, F.expr("dataset_month <=> _month"), "left").drop("_month")
     cols = ["landing_rows", "bronze_rows", "silver_rows", "gold_rows", "quarantine_rows"]
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in cols}
     return out.select(

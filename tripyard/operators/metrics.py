@@ -33,61 +33,56 @@ def _approx(col: str) -> Column:
     return F.percentile_approx(F.col(col), list(PERCENTILES), SKETCH_ACCURACY)
 
 
-def _valid_duration_mean() -> Column:
-    return F.avg(F.when(F.col("is_valid_duration"), F.col("trip_duration_minutes")))
+def summary_columns() -> list[Column]:
+    """The additive aggregates that the daily and hourly metrics are made from: counts of trips,
+    and sums and numbers of values. Sums over parts of a group give those of the group."""
+    col = F.col
+    counts = {
+        "valid_trip_count": col("is_valid_trip"), "weekend_trip_count": col("is_weekend"),
+        "peak_commute_trip_count": col("is_peak_commute"), "airport_trip_count": col("is_airport_trip"),
+        "inter_borough_trip_count": col("is_inter_borough_trip"), "intra_borough_trip_count": col("is_intra_borough_trip"),
+        "unmapped_zone_trip_count": col("has_unmapped_pu_zone") | col("has_unmapped_do_zone"),
+        "_invalid": ~col("is_valid_trip"), "_zero_tip": col("is_zero_tip"), "_zero_distance": col("is_zero_distance"),
+        "_implausible": col("has_implausible_fare"),
+    }
+    values = {c: col(c) for c in ("total_amount", "trip_distance", "avg_speed_mph", "tip_pct")}
+    values["duration"] = F.when(col("is_valid_duration"), col("trip_duration_minutes"))
+    return [
+        F.count(F.lit(1)).alias("trip_count"), *(count_if(cond).alias(name) for name, cond in counts.items()),
+        *(F.sum(v).alias(f"_sum_{name}") for name, v in values.items()), *(F.count(v).alias(f"_n_{name}") for name, v in values.items()),
+        F.sum("dq_warning_count").cast("long").alias("dq_warning_count_sum"),
+    ]
+
+
+def _mean(name: str) -> Column:
+    return F.when(F.col(f"_n_{name}") > 0, F.col(f"_sum_{name}") / F.col(f"_n_{name}"))
 
 
 def daily_metrics(fact: DataFrame) -> DataFrame:
     """Per service and pickup day: counts, sums, means, approximate percentiles,
     flag counts and defect rates. NULL pickups form one group with NULL keys."""
-    unmapped = F.col("has_unmapped_pu_zone") | F.col("has_unmapped_do_zone")
-    n = F.count(F.lit(1))
-    agg = fact.groupBy(*DAILY_KEYS).agg(
-        n.alias("trip_count"),
-        count_if(F.col("is_valid_trip")).alias("valid_trip_count"),
-        count_if(F.col("is_weekend")).alias("weekend_trip_count"),
-        count_if(F.col("is_peak_commute")).alias("peak_commute_trip_count"),
-        count_if(F.col("is_airport_trip")).alias("airport_trip_count"),
-        count_if(F.col("is_inter_borough_trip")).alias("inter_borough_trip_count"),
-        count_if(F.col("is_intra_borough_trip")).alias("intra_borough_trip_count"),
-        count_if(unmapped).alias("unmapped_zone_trip_count"),
-        F.sum("total_amount").alias("total_amount_sum"),
-        F.avg("total_amount").alias("avg_total_amount"),
-        _approx("total_amount").alias("_q_total"),
-        F.avg("trip_distance").alias("avg_trip_distance"),
-        _approx("trip_distance").alias("_q_distance"),
-        _valid_duration_mean().alias("avg_trip_duration_minutes"),
-        _approx("trip_duration_minutes").alias("_q_duration"),
-        F.avg("avg_speed_mph").alias("avg_speed_mph"),
-        F.avg("tip_pct").alias("avg_tip_pct"),
-        F.sum("dq_warning_count").cast("long").alias("dq_warning_count_sum"),
-        count_if(~F.col("is_valid_trip")).alias("_invalid"),
-        count_if(F.col("is_zero_tip")).alias("_zero_tip"),
-        count_if(F.col("is_zero_distance")).alias("_zero_distance"),
-        count_if(F.col("has_implausible_fare")).alias("_implausible"),
-    )
-    q = {}
-    for short, col in (("total", "total_amount"), ("distance", "trip_distance"), ("duration", "trip_duration_minutes")):
-        for i, name in enumerate(PERCENTILE_NAMES):
-            q[f"{name}_{col}"] = F.col(f"_q_{short}")[i].cast("double")
+    measures = ("total_amount", "trip_distance", "trip_duration_minutes")
+    agg = fact.groupBy(*DAILY_KEYS).agg(*summary_columns(), *(_approx(m).alias(f"_q_{m}") for m in measures))
+    return daily_columns(agg.withColumns({
+        f"{name}_{m}": F.col(f"_q_{m}")[i].cast("double") for m in measures for i, name in enumerate(PERCENTILE_NAMES)
+    }))
+
+
+def daily_columns(agg: DataFrame) -> DataFrame:
+    """The published daily columns from summaries and percentiles."""
     tc = F.col("trip_count")
     return agg.select(
         *DAILY_KEYS,
         "trip_count", "valid_trip_count", "weekend_trip_count", "peak_commute_trip_count",
         "airport_trip_count", "inter_borough_trip_count", "intra_borough_trip_count",
-        "unmapped_zone_trip_count", "total_amount_sum", "avg_total_amount",
-        q["median_total_amount"].alias("median_total_amount"),
-        q["p90_total_amount"].alias("p90_total_amount"),
-        q["p95_total_amount"].alias("p95_total_amount"),
-        "avg_trip_distance",
-        q["median_trip_distance"].alias("median_trip_distance"),
-        q["p90_trip_distance"].alias("p90_trip_distance"),
-        q["p95_trip_distance"].alias("p95_trip_distance"),
-        "avg_trip_duration_minutes",
-        q["median_trip_duration_minutes"].alias("median_trip_duration_minutes"),
-        q["p90_trip_duration_minutes"].alias("p90_trip_duration_minutes"),
-        q["p95_trip_duration_minutes"].alias("p95_trip_duration_minutes"),
-        "avg_speed_mph", "avg_tip_pct", "dq_warning_count_sum",
+        "unmapped_zone_trip_count", F.col("_sum_total_amount").alias("total_amount_sum"),
+        _mean("total_amount").alias("avg_total_amount"),
+        "median_total_amount", "p90_total_amount", "p95_total_amount",
+        _mean("trip_distance").alias("avg_trip_distance"),
+        "median_trip_distance", "p90_trip_distance", "p95_trip_distance",
+        _mean("duration").alias("avg_trip_duration_minutes"),
+        "median_trip_duration_minutes", "p90_trip_duration_minutes", "p95_trip_duration_minutes",
+        _mean("avg_speed_mph").alias("avg_speed_mph"), _mean("tip_pct").alias("avg_tip_pct"), "dq_warning_count_sum",
         rate(F.col("_invalid"), tc).alias("invalid_trip_rate"),
         rate(F.col("_zero_tip"), tc).alias("zero_tip_rate"),
         rate(F.col("_zero_distance"), tc).alias("zero_distance_rate"),
@@ -102,24 +97,18 @@ def daily_metrics(fact: DataFrame) -> DataFrame:
 def hourly_zone_metrics(fact: DataFrame) -> DataFrame:
     """Per service, pickup hour and pickup zone. NULL and unmatched zone ids are
     their own groups with NULL zone text."""
-    agg = fact.groupBy(*HOURLY_KEYS).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.sum("total_amount").alias("total_amount_sum"),
-        F.avg("total_amount").alias("avg_total_amount"),
-        F.percentile_approx("total_amount", 0.5, SKETCH_ACCURACY).alias("median_total_amount"),
-        F.avg("trip_distance").alias("avg_trip_distance"),
-        _valid_duration_mean().alias("avg_trip_duration_minutes"),
-        F.avg("avg_speed_mph").alias("avg_speed_mph"),
-        count_if(~F.col("is_valid_trip")).alias("_invalid"),
-        count_if(F.col("is_zero_tip")).alias("_zero_tip"),
-        count_if(F.col("has_implausible_fare")).alias("_implausible"),
-    )
+    median = F.percentile_approx("total_amount", 0.5, SKETCH_ACCURACY).cast("double")
+    return hourly_columns(fact.groupBy(*HOURLY_KEYS).agg(*summary_columns(), median.alias("median_total_amount")))
+
+
+def hourly_columns(agg: DataFrame) -> DataFrame:
+    """The published hourly columns from summaries and the median."""
     tc = F.col("trip_count")
     return agg.select(
         *HOURLY_KEYS,
-        "trip_count", "total_amount_sum", "avg_total_amount",
-        F.col("median_total_amount").cast("double").alias("median_total_amount"),
-        "avg_trip_distance", "avg_trip_duration_minutes", "avg_speed_mph",
+        "trip_count", F.col("_sum_total_amount").alias("total_amount_sum"), _mean("total_amount").alias("avg_total_amount"),
+        "median_total_amount", _mean("trip_distance").alias("avg_trip_distance"),
+        _mean("duration").alias("avg_trip_duration_minutes"), _mean("avg_speed_mph").alias("avg_speed_mph"),
         rate(F.col("_invalid"), tc).alias("invalid_trip_rate"),
         rate(F.col("_zero_tip"), tc).alias("zero_tip_rate"),
         rate(F.col("_implausible"), tc).alias("implausible_fare_rate"),
@@ -132,8 +121,17 @@ def daily_percentiles_exact(fact: DataFrame) -> DataFrame:
     sums over the distinct values, which can spill, so no day is held in memory."""
     keys = ["service_type", "pickup_date"]
     measures = ("total_amount", "trip_distance", "trip_duration_minutes")
+    return exact_percentiles(value_counts(fact, keys, measures), keys, measures)
+
+
+def value_counts(fact: DataFrame, keys: list[str], measures: tuple[str, ...]) -> DataFrame:
+    """How often each value of each measure occurs per group. Counts of parts add up to those of the whole."""
     pairs = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures)))
-    counts = fact.select(*keys, pairs.alias("p")).groupBy(*keys, "p.measure", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    return fact.select(*keys, pairs.alias("p")).groupBy(*keys, "p.measure", "p.value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def exact_percentiles(counts: DataFrame, keys: list[str], measures: tuple[str, ...]) -> DataFrame:
+    """Discrete percentiles of each measure from its counted values (``measure``, ``value``, ``n``)."""
     group = Window.partitionBy(*keys, "measure")
     n = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
     ranked = counts.withColumn("total", F.sum(n).over(group)).withColumn("rank", F.sum(n).over(group.orderBy("value")))

@@ -176,11 +176,6 @@ def _apply(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     return df.withColumns(cols)
 
 
-def with_calendar(df: DataFrame) -> DataFrame:
-    """Pickup date, hour, ISO week, quarter and season."""
-    return _apply(df, calendar_columns(F.col("pickup_ts")))
-
-
 def _current(df: DataFrame) -> dict[str, Column]:
     return {c: F.col(c) for c in df.columns}
 

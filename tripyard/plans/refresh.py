@@ -18,16 +18,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import month_label
+from ..functions.columns import in_month, month_label
 from ..operators import ledger as L
 from ..operators import quality as Q
 from ..operators.metrics import dq_metrics
 from ..operators.quarantine import quarantine
-from ..operators.silver import to_silver
+from ..operators.silver import for_month, to_silver
 from ..operators.zones import sized_for_broadcast, zone_dimension
 from ..session import exists, pin_utc
 from ..sinks.writers import append_table, overwrite_months, replace_table
-from ..sources.landing import check_service, landing_path, with_file, with_lineage
+from ..sources.landing import check_service, with_file, with_lineage
 from ..sources.months import read_month_table
 from .context import RunContext
 from .gates import gold_suites, silver_suites
@@ -65,14 +65,14 @@ class Warehouse:
     def zones(self) -> str:
         return f"{self.root}/silver/dim_taxi_zones_v1"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine/trip_anomalies_v1"
-
     @property
     def markers(self) -> str:
         return f"{self.root}/ops/pipeline_state"
 
+    @property
+    def started(self) -> str:
+        return f"{self.root}/ops/loads_started"
+
     @property
     def observations(self) -> str:
         return f"{self.root}/ops/source_metadata_audit"
@@ -150,6 +150,11 @@ class Refresh:
         ).select("stage").distinct().collect()
         return {r[0] for r in rows}
 
+    def _start(self, service: str, year: int, month: int) -> None:
+        """Record that this run begins to load a month."""
+        begun = [(self.ctx.run_id, service, year, month)]
+        append_table(self.spark.createDataFrame(begun, "run_id string, service string, year int, month int"), self.wh.started)
+
     def _mark(self, service: str, year: int, month: int, stage: str) -> None:
         self._mark_all(self.spark.createDataFrame([(service, year, month)], "service string, year int, month int"), stage)
 
@@ -162,8 +167,7 @@ class Refresh:
         )
 
     def _landing_month(self, service: str, year: int, month: int) -> DataFrame:
-        landing = self._t(TRIP_TABLES[service])
-        return landing.filter(F.col("source_file") == landing_path(self.ctx.root, service, year, month))
+        return self._t(TRIP_TABLES[check_service(service)]).filter(in_month(F.col("source_file"), year, month))
 
     def ingest(self, service: str, year: int, month: int) -> None:
         """Record the upstream fingerprint observed when the month is landed (the
@@ -221,9 +225,9 @@ class Refresh:
         append_table(self.spark.createDataFrame([(number, folder)], "release long, folder string"), self.wh.releases)
 
     def publish_gold(self, months: list[tuple[str, int, int]] | None = None) -> None:
-        """Rebuild all gold tables from silver in a new folder, check them as stored and
-        publish them together; then the quarantine and the quality metrics of the loaded
-        months, or of all months if none are named.
+        """Rebuild all gold tables and the quarantine from silver in a new folder, check them as
+        stored and publish them together; then the quality metrics of the loaded months, or of
+        all months if none are named.
         A gate that blocks leaves the earlier gold tables published."""
         dim = store(zone_dimension(self._t("taxi_zone_lookup")), self.wh.zones)
         silver = {s: df for s in self.ctx.services if (df := self._silver_table(s)) is not None}
@@ -233,13 +237,13 @@ class Refresh:
         folder = self.wh.gold(f"release-{uuid.uuid4().hex[:12]}")
         tables = store_gold(silver, sized_for_broadcast(dim), folder)
         self._gate("gold", gold_suites(dim, tables))
+        store(quarantine(tables["trips_v1"], self.ctx.now), f"{folder}/trip_anomalies_v1")
         self._release(folder)
-        replace_table(quarantine(tables["trips_v1"], self.ctx.now), self.wh.quarantine)
         if months is None:
             for s, df in silver.items():
                 overwrite_months(dq_metrics(df), self.wh.dq(s), keys=("metric_year", "metric_month"))
         for s, y, m in months or ():
-            metrics = dq_metrics(silver[s].filter((F.col("source_year") == y) & (F.col("source_month") == m)))
+            metrics = dq_metrics(for_month(silver[s], y, m))
             overwrite_months(metrics, self.wh.dq(s), keys=("metric_year", "metric_month"), months=[(y, m)])
 
     # ------------------------------------------------------------ run
@@ -268,8 +272,7 @@ class Refresh:
         """Every table that a build writes, as stored, by layer and name."""
         names = ("trips_v1", "daily_metrics_v1", "hourly_zone_metrics_v1")
         gold = [*names, *(f"{s}_{name}" for s in self.ctx.services for name in names)]
-        plain = {("bronze", "taxi_zone_lookup_raw"): self.wh.bronze_zones, ("silver", "dim_taxi_zones_v1"): self.wh.zones,
-                 ("quarantine", "trip_anomalies_v1"): self.wh.quarantine}
+        plain = {("bronze", "taxi_zone_lookup_raw"): self.wh.bronze_zones, ("silver", "dim_taxi_zones_v1"): self.wh.zones}
         plain |= {("ops", f"{s}_tripdata_dq_metrics_v1"): self.wh.dq(s) for s in self.ctx.services}
         months = {("bronze", f"{s}_tripdata_raw"): self.wh.bronze(s) for s in self.ctx.services}
         months |= {("silver", f"{s}_tripdata_silver"): self.wh.silver(s) for s in self.ctx.services}
@@ -277,6 +280,7 @@ class Refresh:
             {key: read_month_table(self.spark, path) for key, path in months.items()}
             | {key: self.spark.read.parquet(path) for key, path in plain.items()}
             | {("gold", name): self.gold(name) for name in gold}
+            | {("quarantine", "trip_anomalies_v1"): self.gold("trip_anomalies_v1")}
         )
 
     def load(self, months: list[dict], complete_requests: bool) -> DataFrame:
@@ -287,10 +291,11 @@ class Refresh:
             s, y, m = check_service(row["service"]), int(row["year"]), int(row["month"])
             done = self._done_stages(s, y, m)
             if "ingestion" not in done:
-                # Marked first: once the new fingerprint is stored the month no longer looks
-                # republished, and only its marker tells a later run to finish it.
-                self._mark(s, y, m, "ingestion")
+                # Once the new fingerprint is stored the month no longer looks republished; then only
+                # the record of its start tells a later run to finish it.
+                self._start(s, y, m)
                 self.ingest(s, y, m)
+                self._mark(s, y, m, "ingestion")
             for stage, step in (("bronze", self.bronze), ("silver", self.silver)):
                 if stage not in done:
                     step(s, y, m)
@@ -324,12 +329,15 @@ class Refresh:
         )
 
     def resume(self) -> list[DataFrame]:
-        """Finish every load that stopped in this warehouse before its gold marker, from its
-        first stage without a marker. Manual loads complete no request."""
-        mine = self._written(self.wh.markers)
-        if mine is None:
+        """Finish every load that began in this warehouse and stopped before its gold marker, from
+        its first stage without a marker. Manual loads complete no request."""
+        started, mine = self._written(self.wh.started), self._written(self.wh.markers)
+        if started is None:
             return []
-        stopped = mine.groupBy("run_id", "service", "year", "month").agg(F.max(F.col("stage") == "gold").alias("done")).where("not done")
+        load = ["run_id", "service", "year", "month"]
+        stopped = started.select(*load).distinct()
+        if mine is not None:
+            stopped = stopped.join(mine.where("stage = 'gold'").select(*load), load, "left_anti")
         reasons = self.queue().where("status = 'pending'").select("service", "year", "month", F.col("reason").alias("reprocess_reason"))
         months: dict[str, list[dict]] = {}
         for r in stopped.join(reasons, ["service", "year", "month"], "left").orderBy("run_id", "service", "year", "month").collect():

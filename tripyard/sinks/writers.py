@@ -65,13 +65,6 @@ def append_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     w.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
-
-
 class ContractViolation(ValueError):
     def __init__(self, problems: list[tuple[str, str, str | None, str | None]]):
         self.problems = problems

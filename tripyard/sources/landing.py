@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import month_label, path_dataset, path_month, path_year
+from ..functions.columns import in_month, month_label, path_dataset, path_month, path_year
 from ..rules import SERVICES
 
 
@@ -53,15 +54,13 @@ def read_month(spark: SparkSession, root: str, service: str, year: int, month: i
 
 
 def select_month(trips: DataFrame, root: str, service: str, year: int, month: int) -> DataFrame:
-    """Rows of one landed month from a trip table keyed by ``source_file``.
+    """Rows of one landed month from a trip table keyed by ``source_file``, in however many files.
 
-    The filter is an equality on one column, so it reaches the Parquet scan.
     A month without rows is an error naming the location it looked for.
     """
-    path = landing_path(root, service, year, month)
-    rows = trips.filter(F.col("source_file") == F.lit(path))
-    if rows.select(F.lit(1)).limit(1).count() == 0:
-        raise MissingMonthError(f"no landed file at {path}")
+    rows = trips.filter(in_month(F.col("source_file"), year, month))
+    if rows.isEmpty():
+        raise MissingMonthError(f"no landed file at {landing_path(root, service, year, month)}")
     return rows
 
 
@@ -70,55 +69,14 @@ def with_dataset(trips: DataFrame, name: str = "dataset") -> DataFrame:
     return trips.withColumn(name, path_dataset(F.col("source_file")))
 
 
-def select_months(
-    trips: DataFrame, root: str, service: str, years: tuple[int, int], months: Iterable[int]
-) -> DataFrame:
+def select_months(trips: DataFrame, years: tuple[int, int], months: Iterable[int]) -> DataFrame:
     """Rows whose landed month is in first..last year times the month list, tagged
-    with ``dataset``. Months that never landed simply contribute nothing. Whole
-    landing paths are compared, so the filter reaches the Parquet scan."""
-    first, last = years
-    paths = [landing_path(root, service, y, m) for y in range(first, last + 1) for m in sorted({int(m) for m in months})]
-    picked = trips.filter(F.col("source_file").isin(paths))
+    with ``dataset``. Months that never landed simply contribute nothing."""
+    wanted = [in_month(F.col("source_file"), y, m) for y in range(years[0], years[1] + 1) for m in sorted({int(m) for m in months})]
+    picked = trips.filter(reduce(Column.__or__, wanted, F.lit(False)))
     return picked.select(path_dataset(F.col("source_file")).alias("dataset"), *trips.columns)
 
 
-def read_months(
-    spark: SparkSession,
-    root: str,
-    service: str,
-    years: tuple[int, int],
-    months: Iterable[int],
-) -> DataFrame:
-    """Load a year range times a month list of landed files into one frame.
-
-    Files are grouped by the schema they declare so the plan grows with the
-    number of distinct schemas, not files; drifting groups are aligned with
-    ``unionByName(allowMissingColumns=True)``.
-    """
-    from ..session import exists
-
-    paths = [
-        landing_path(root, service, y, m)
-        for y in range(years[0], years[1] + 1)
-        for m in sorted(set(months))
-    ]
-    present = [p for p in paths if exists(spark, p)]
-    if not present:
-        return spark.createDataFrame([], T.StructType([T.StructField("dataset", T.StringType())]))
-    frames = [spark.read.parquet(p) for p in present]
-    by_schema: dict[str, list[str]] = {}
-    for p, df in zip(present, frames):
-        by_schema.setdefault(df.schema.simpleString(), []).append(p)
-    parts = [
-        spark.read.parquet(*ps).withColumn("source_file", F.col("_metadata.file_path"))
-        for ps in by_schema.values()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return with_dataset(out).select("dataset", *[c for c in out.columns])
-
-
 def with_lineage(trips: DataFrame, now: datetime, year: int | None = None, month: int | None = None) -> DataFrame:
     """Bronze lineage: source_year, source_month, dataset_month, source_file, ingested_at.
 
@@ -166,8 +124,3 @@ def read_zones_csv(spark: SparkSession, path: str, now: datetime) -> DataFrame:
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(now).cast("timestamp").alias("ingested_at"),
     ).filter(F.col("LocationID").isNotNull())
-
-
-def read_reference(spark: SparkSession, path: str) -> DataFrame:
-    """A reference CSV for exploration: header names kept, types inferred."""
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
