@@ -122,6 +122,27 @@ def current_stage_state(markers: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("_ts", "recorded_at").select(*STAGE_STATE_COLUMNS)
 
 
+def interrupted_months(state: DataFrame, version: str) -> DataFrame:
+    """Months whose last load stopped before gold, from the current stage state.
+
+    A load stopped if gold has no marker or an older one than a stage before it. It goes on at
+    ``resumed_from``, the first stage without a marker, with an older one than the stage before
+    it, or (but for ingestion) with one of another version.
+    """
+    marks = F.col("stage")
+    months = state.groupBy(*KEY).agg(
+        *(F.max(F.when(marks == s, F.col("recorded_at"))).alias(f"_{s}_at") for s in STAGE_ORDER),
+        *(F.max(F.when(marks == s, F.col("transformation_version"))).alias(f"_{s}_version") for s in STAGE_ORDER),
+    )
+    at = {s: F.col(f"_{s}_at") for s in STAGE_ORDER}
+    first = F.when(at["ingestion"].isNull(), "ingestion")
+    for before, stage in zip(STAGE_ORDER, STAGE_ORDER[1:]):
+        other = ~same(F.col(f"_{stage}_version"), F.lit(version))
+        first = first.when(at[stage].isNull() | (at[stage] < at[before]) | other, stage)
+    stopped = at["gold"].isNull() | (F.greatest(*(at[s] for s in STAGE_ORDER[:-1])) > at["gold"])
+    return months.where(stopped).select(*KEY, month_label(F.col("year"), F.col("month")).alias("dataset_month"), first.alias("resumed_from"))
+
+
 # ---------------------------------------------------------------- upstream fingerprints
 
 FINGERPRINT = ["etag", "last_modified", "content_length"]

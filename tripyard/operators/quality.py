@@ -121,6 +121,20 @@ def suite_report(s: Suite) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def monthly_report(s: Suite, month: list[str]) -> DataFrame:
+    """The suite's checks (all but uniqueness) on each group of rows alone, with the group's ``n_rows``.
+    ``month`` names the columns that tell groups apart."""
+    counts = _suite_counts(s)
+    rows = _with_orphan_flags(s).groupBy(*month).agg(
+        F.count(F.lit(1)).alias("n_rows"), *(expr.cast("long").alias(f"_c{i}") for i, (_, _, expr) in enumerate(counts))
+    )
+    results = F.array(*(
+        F.struct(F.lit(name).alias("check_name"), F.lit(col).alias("column_name"), F.col(f"_c{i}").alias("failures"))
+        for i, (name, col, _) in enumerate(counts)
+    ))
+    return rows.select(F.lit(s.model).alias("model"), *month, "n_rows", F.inline(results)).withColumn("passed", F.col("failures") == 0)
+
+
 def run_checks(suites: list[Suite], report_only: bool = False) -> DataFrame:
     """Run every suite. Unless ``report_only``, raise when any check fails, so
     dependent layers are not built; the report rows are the same either way."""

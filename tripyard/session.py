@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [str(f.getPath().toString()) for f in fs.globStatus(jpath) or []]
+
+
+def side_by_side(task: Callable, items: Iterable) -> list:
+    """Results of a short task for each item, several at a time: the cluster would idle between
+    them if each waited for the one before."""
+    with ThreadPoolExecutor(8) as pool:
+        return list(pool.map(task, items))

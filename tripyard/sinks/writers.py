@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import matching
+from ..session import matching, side_by_side
 from ..sources.months import MONTH_KEYS
 
 
@@ -47,8 +47,7 @@ def overwrite_months(
     stale = [sub for sub in wanted if matching(spark, f"{root}/{sub}/*") == before[sub]]
     if stale:
         empty = spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name not in keys]))
-        for sub in stale:
-            empty.write.mode("overwrite").parquet(f"{root}/{sub}")
+        side_by_side(lambda sub: empty.write.mode("overwrite").parquet(f"{root}/{sub}"), stale)
 
 
 def replace_table(df: DataFrame, path: str) -> None:

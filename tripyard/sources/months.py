@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import matching
+from ..session import matching, side_by_side
 
 MONTH_KEYS = ("source_year", "source_month")
 
@@ -56,8 +56,7 @@ def read_month_table(
         wanted = {"/".join(f"{k}={v}" for k, v in zip(keys, m)) for m in months}
         stored = [f for f in stored if "/".join(f.split("/")[-len(keys):]) in wanted]
     by_schema: dict[str, tuple[T.StructType, list[str]]] = {}
-    for folder in stored:
-        schema = spark.read.parquet(folder).schema
+    for folder, schema in zip(stored, side_by_side(lambda f: spark.read.parquet(f).schema, stored)):
         by_schema.setdefault(schema.json(), (schema, []))[1].append(folder)
     parts = [
         spark.read.schema(schema).option("basePath", root).parquet(*same).select(*_as(schema, newest), *keys)
