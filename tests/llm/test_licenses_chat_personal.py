@@ -144,3 +144,24 @@ def test_masking_keeps_rows_and_columns(docs, odd):
     assert sorted(map(str, (r.text for r in masked.where("doc_id < 6 or doc_id is null").collect()))) == sorted(str(t) for _, t in odd)
     assert mask("nothing here") == "nothing here"
     assert find_personal_data(docs([])).count() == 0
+
+
+@pytest.mark.parametrize("text,licenses", [
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+    ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", ["MIT"]),
+    ("# SPDX-License-Identifier: MIT OR Apache-2.0\nimport os", ["MIT", "Apache-2.0"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note AND MIT) */", ["GPL-2.0-or-later", "MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0\n", ["GPL-2.0-only"]), ("Licensed under MIT.", ["MIT"]),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.\n\n"
+     "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+     "of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU Affero General Public License for more details.", ["AGPL-3.0-or-later"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.\n"
+     "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+     "of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.", ["LGPL-2.1-or-later"]),
+    ("We compared the MIT License with the Apache License. See the license file for details.", []),
+    ("Which is better, MIT OR Apache-2.0? SPDX-License-Identifier lines are short.", []),
+])
+def test_notices_as_people_write_them(spark, docs, text, licenses):
+    assert scan(docs([(1, text)])).first().licenses == licenses

@@ -58,13 +58,33 @@ def test_neighbors_against_all_pairs(spark):
 def test_small_partitions_still_give_all_neighbors(spark, monkeypatch):
     # Files a vector by its larger coordinate; the third partition stays empty.
     router = neighbors.Router([np.eye(2), np.zeros(2), np.eye(2, 3), np.array([0, 0, 0.5])], probes=1)
-    monkeypatch.setattr(neighbors, "learn_partitions", lambda sample: router)
+    monkeypatch.setattr(neighbors, "learn_partitions", lambda sample, parts: router)
     rows = [(i, [2.0 + i, 1.0]) for i in range(3)] + [(i, [1.0, float(i)]) for i in range(3, 40)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     found = search(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r.vec_id for r in found] == [1, 2, *range(3, 11)]
 
 
+def test_of_repeated_rows_one_is_found(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30)] + [(1, [1.0, 1.0])] * 12
+    found = search(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
+
+
+@pytest.mark.parametrize("size", [500, 6000])
+def test_clustered_vectors_are_found_in_few_partitions(size):
+    rng = np.random.default_rng(size)
+    centres = rng.normal(size=(size // 50, 16))
+    x = centres[rng.integers(len(centres), size=size)] + 0.1 * rng.normal(size=(size, 16))
+    router = neighbors.learn_partitions(x, neighbors.part_count(size))
+    home, asked = router.home(x), x[::20]
+    searched = [np.isin(home, own[:router.probes]) for own in router.likely(asked)]
+    true = neighbors.nearest(asked, x, 10)
+    recall = np.mean([own[near].mean() for own, near in zip(searched, true)])
+    assert neighbors.part_count(size) >= 4 and recall >= 0.9
+    assert np.mean(searched) < (0.25 if size > 1000 else 0.6)
+
+
 def test_targets_and_flow():
     assert targets({"a": 100, "b": 100, None: 100}) == {"a": 200.0, "b": pytest.approx(250 / 3), None: pytest.approx(500 / 3)}
     # The shared documents go to the source that would else repeat its own.

@@ -11,11 +11,12 @@ from tripyard.llm.common import table
 
 #: Rewrites that bring a sentence to its normal form, in this order; Java and Python read them alike.
 NORMAL = (
-    (r"([^a-z0-9.]|\.(?![0-9]))+", " "),
+    (r"([^a-z0-9.+]|\.(?![0-9]))+", " "),
     (r"\b(version |v)(?=[0-9])", ""),
     (r"^ ?(this|the) [a-z]+ is ", ""),
     (r"^ ?(made available|released|distributed|published|available|provided) (?=under)", "licensed "),
     (r"\bunder (the terms of )?(the )?", "under "),
+    (r" (please )?see (the )?((license|licence|copying|notice|file|md|txt) ?)+(for (the )?(full |more )?(details|information|terms|text|license text))? ?$", ""),
     (r"^ | $", ""),
 )
 #: A sentence ends at a full stop before white space, unless it is that of "v." before a number (as in "v. 2.0"); after
@@ -71,14 +72,6 @@ TEXTS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
         'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.',
     ),
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    ),
-    "GPL-2.0-or-later": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
-    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
@@ -87,6 +80,29 @@ TEXTS = {
 }
 
 
+#: The usual header of each GNU licence: its name, and the version it starts from.
+GNU = {
+    "GPL-2.0-or-later": ("General", "2"), "GPL-3.0-or-later": ("General", "3"), "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"), "AGPL-3.0-or-later": ("Affero General", "3"),
+}
+TEXTS |= {
+    name: (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    )
+    for name, (kind, version) in GNU.items()
+}
+#: SPDX identifiers of GNU licences before "-only" and "-or-later" were told apart.
+OLDER = {
+    f"{family}-{version}{mark}": f"{family}-{version}-{now}"
+    for family, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+    for mark, now in (("", "only"), ("+", "or-later"))
+}
+#: An SPDX line that names several licences, what stands between them, and exceptions to them.
+TAG = "SPDX-License-Identifier: "
+SEVERAL, BETWEEN = r"SPDX-License-Identifier:.*\s(?:OR|AND|WITH)\s", r"SPDX-License-Identifier:\s*|\s+(?:OR|AND)\s+|\s+WITH\s+[\w.-]+|[()]+"
+
+
 def normal(sentence: str) -> str:
     sentence = sentence.lower()
     for pattern, replacement in NORMAL:
@@ -99,7 +115,9 @@ def known() -> tuple[dict[str, int], dict[str, str]]:
     rules = [(name, sentences) for name, sentences in TEXTS.items()]
     for name, aliases in NAMES.items():
         rules += [(name, (f"Licensed under {alias}.",)) for alias in aliases]
-    rules += [(name, (f"SPDX-License-Identifier: {name}",)) for name in {**NAMES, **TEXTS}]
+    identifiers = {name: name for name in (*NAMES, *TEXTS, *OLDER.values())} | OLDER
+    for identifier, name in identifiers.items():
+        rules += [(name, (f"{TAG}{identifier}",)), (name, (f"Licensed under {identifier}.",))]
     ids: dict[str, int] = {}
     sequences: dict[str, str] = {}
     for name, sentences in rules:
@@ -113,7 +131,8 @@ def scan_text(text: Column) -> Column:
     ``sentence_ids``, all known sentences in order.
 
     Sentences may run over several lines, behind comment marks. The lines of an unknown one
-    are looked up each, as notices often follow a heading without a full stop. A rule
+    are looked up each, as notices often follow a heading without a full stop; an SPDX line may
+    name several licences. A rule
     matches where its sentences follow each other with no other known sentence between;
     longer rules win.
     """
@@ -133,8 +152,12 @@ def scan_text(text: Column) -> Column:
 
     sentences = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda s: s.rlike(hint))
     whole = F.transform(sentences, lambda s: F.struct(s.alias("text"), identify(s).alias("id")))
+    in_line = lambda line: F.when(
+        line.rlike(SEVERAL), F.transform(F.split(F.regexp_extract(line, TAG.rstrip() + ".*", 0), BETWEEN), lambda name: identify(F.concat(F.lit(TAG), name)))
+    ).otherwise(F.array(identify(line)))
     parts = F.flatten(F.transform(whole, lambda s: F.when(
-        s.id.isNull() & s.text.contains("\n"), F.transform(F.filter(F.split(s.text, "\n"), lambda line: line.rlike(hint)), identify)
+        s.id.isNull() & (s.text.contains("\n") | s.text.contains(TAG.rstrip())),
+        F.flatten(F.transform(F.filter(F.split(s.text, "\n"), lambda line: line.rlike(hint)), in_line)),
     ).otherwise(F.array(s.id))))
     found = F.filter(parts, lambda i: i.isNotNull())
     rules = "|".join(sorted(sequences, key=lambda s: (-s.count(" "), s)))

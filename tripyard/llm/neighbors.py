@@ -15,8 +15,10 @@ from tripyard.llm.common import stored, table
 
 #: Vectors that the partition is learned on at most, chosen by hash; every vector is indexed.
 SAMPLE = 8000
-#: Partitions, neighbours in the graph that is partitioned, and how much a partition may exceed its share.
-PARTITIONS, GRAPH_NEIGHBORS, SLACK = 16, 10, 1.05
+#: Neighbours in the graph that is partitioned, and how much a partition may exceed its share.
+GRAPH_NEIGHBORS, SLACK = 10, 1.05
+#: Vectors for each partition of a small table. Their number grows with the table, as far as the sample can tell them apart.
+PART, MOST_PARTS = 100, 128
 #: Share of true neighbours that the partitions searched should hold, measured on vectors held back.
 RECALL = 0.97
 HIDDEN, EPOCHS, RATE = 64, 30, 0.01
@@ -115,22 +117,27 @@ def train_router(vectors: np.ndarray, wanted: np.ndarray, rng: np.random.Generat
     return router
 
 
-def learn_partitions(sample: np.ndarray, seed: int = 3) -> Router:
+def part_count(vectors: int) -> int:
+    """How many partitions to learn for a table: a power of two, from 1 for tables of under 200 vectors."""
+    return 1 << max(min(vectors // PART, MOST_PARTS).bit_length() - 1, 0)
+
+
+def learn_partitions(sample: np.ndarray, parts: int, seed: int = 3) -> Router:
     """Partition the sample's neighbour graph, train the classifier on it, and choose how many
     partitions to search so that vectors held back find ``RECALL`` of their neighbours."""
     rng = np.random.default_rng(seed)
     width = sample.shape[1] if sample.ndim == 2 and len(sample) else 1
-    if len(sample) < 50 * PARTITIONS:  # too few to learn from, and quick to search whole
+    if parts == 1:
         return Router([np.zeros((width, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)])
     held, rest = sample[: len(sample) // 10], sample[len(sample) // 10:]
     graph = nearest(rest, rest, GRAPH_NEIGHBORS + 1)
-    part = balanced_parts(graph, rest, PARTITIONS, rng)
-    wanted = np.stack([np.bincount(part[g], minlength=PARTITIONS) / len(g) for g in graph])
+    part = balanced_parts(graph, rest, parts, rng)
+    wanted = np.stack([np.bincount(part[g], minlength=parts) / len(g) for g in graph])
     router = train_router(rest, wanted, rng)
     home = router.home(rest)
     rank = np.argsort(router.likely(held), axis=1)  # of each partition, for each vector held back
     ranks = np.take_along_axis(rank, home[nearest(held, rest, GRAPH_NEIGHBORS)], axis=1)
-    found = np.array([(ranks < n).mean() for n in range(1, PARTITIONS + 1)])
+    found = np.array([(ranks < n).mean() for n in range(1, parts + 1)])
     router.probes = int(np.argmax(found >= RECALL)) + 1
     return router
 
@@ -179,9 +186,11 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "emb
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
     rows = rows.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    rows = rows.where(F.size("vector") == (widths.width if widths else 0))
+    rows = rows.where(F.size("vector") == (widths.width if widths else 0)).groupBy("vec_id").agg(
+        F.min(F.struct("vector", "query")).alias("own")
+    ).select("vec_id", "own.*")
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()["vector"]
-    router = learn_partitions(np.stack(sample.to_numpy()) if len(sample) else np.zeros((0, 1)))
+    router = learn_partitions(np.stack(sample.to_numpy()) if len(sample) else np.zeros((0, 1)), part_count(widths["count"] if widths else 0))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +205,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "emb
             )
 
     index = stored(rows.mapInArrow(route, "vec_id bigint, vector array<double>, part int, likely array<int>"), "vector-index")
-    filed = {r.part: r.n for r in index.groupBy("part").agg(F.countDistinct("vec_id").alias("n")).collect()}  # a row for each partition
+    filed = {r.part: r.n for r in index.groupBy("part").agg(F.count("*").alias("n")).collect()}  # a row for each partition
     sizes = F.array(*(F.lit(filed.get(p, 0)).cast("long") for p in range(router.layers[-1].size)))
     before = lambda i: F.aggregate(F.slice("likely", F.lit(1), i), F.lit(0).cast("long"), lambda n, p: n + sizes[p])
     searched = F.filter("likely", lambda p, i: (i < router.probes) | (before(i) <= k))
@@ -214,7 +223,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, vector: str = "emb
         lambda queries, own: best(queries, own, k), "query_id bigint, vec_id bigint, score double"
     )
     order = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.distinct().withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbors(spark: SparkSession, base: str) -> DataFrame:
