@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import demand as D
+from ..operators.gold import to_gold, unify
+from ..operators.silver import to_silver
+from ..operators.weeks import typical_week as week_by_zone, with_trip_keys
 from ..operators.zones import zone_dimension
 from ..plans.layers import Lakehouse
+from ..plans.stored import store
 from ..rules import SERVICES
-from ..sources.landing import with_dataset
+from ..session import run_dir
+from ..sources.landing import with_dataset, with_lineage
 
 PICKUP_KEY = {
     "yellow": ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"],
@@ -47,3 +53,21 @@ def trip_grain_audit(spark: SparkSession, base: str) -> DataFrame:
         grain = D.trip_grain(months, "dataset_month", PICKUP_KEY[s])
         parts.append(grain.select(F.lit(s).alias("service_type"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def typical_week(spark: SparkSession, base: str, first: date = date(2024, 10, 1), last: date = date(2024, 12, 31)) -> DataFrame:
+    """Demand and speed of each pickup zone in every hour of the week, over the latest three months."""
+    lake = Lakehouse(spark, base)
+    return week_by_zone(lake.unified(), zone_dimension(lake.zone_lookup()), first, last)
+
+
+def trip_key_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Store the unified fact with a key for every trip that stays the same after every reload."""
+    lake, keys = Lakehouse(spark, base), ("trip_key", "copy_number", "copies")
+    facts = [
+        to_gold(to_silver(with_lineage(with_trip_keys(lake.landing(s), s), lake.now), s, lake.rules, keys), lake.zones(), s, lake.rules, keys)
+        for s in SERVICES
+    ]
+    return store(unify(*facts, keep=keys), run_dir(spark, "keyed-trips")).select(
+        "trip_key", "service_type", "dataset_month", "pickup_ts", "pu_location_id", "do_location_id", "total_amount", "copy_number", "copies"
+    )

@@ -118,24 +118,27 @@ def with_fare_flags(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return df.withColumns(fare_flag_columns(rules))
 
 
-def to_gold(silver: DataFrame, zones: DataFrame, service: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def to_gold(
+    silver: DataFrame, zones: DataFrame, service: str, rules: Rules = DEFAULT_RULES, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Silver trips of one service to its gold fact (66 or 67 columns): the two
     zone joins, then one projection of every derived column.
 
     ``zones`` is the zone dimension, already hinted for broadcast by the caller
-    when its size allows (see ``zones.sized_for_broadcast``).
+    when its size allows (see ``zones.sized_for_broadcast``). Columns named in ``keep``
+    are carried along.
     """
     joined = with_zones(silver, zones)
     cols = {c: F.col(c) for c in joined.columns}
     cols.update(time_class_columns())
     cols.update(geo_flag_columns())
     cols.update(fare_flag_columns(rules))
-    return joined.select(*[cols[c].alias(c) for c in GOLD_COLUMNS[service]])
+    return joined.select(*[cols[c].alias(c) for c in GOLD_COLUMNS[service]], *keep)
 
 
-def unify(*facts: DataFrame) -> DataFrame:
-    """UNION ALL of service facts in the unified column order. Columns a service
-    lacks are NULL; ``payment_type`` becomes double."""
+def unify(*facts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """UNION ALL of service facts in the unified column order, then the columns named in
+    ``keep``. Columns a service lacks are NULL; ``payment_type`` becomes double."""
     casts = {"payment_type": "double", "ehail_fee": "double", "trip_type": "double", "airport_fee": "double"}
     aligned = []
     for fact in facts:
@@ -147,7 +150,8 @@ def unify(*facts: DataFrame) -> DataFrame:
                     if c in have
                     else F.lit(None).cast(casts.get(c, "string")).alias(c)
                     for c in UNIFIED_GOLD
-                ]
+                ],
+                *keep,
             )
         )
     out = aligned[0]

@@ -203,6 +203,34 @@ def source_versions(probes: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def gold_sources(markers: DataFrame, observations: DataFrame) -> DataFrame:
+    """Every gold load with the upstream version it was built from.
+
+    That is the month's observation last made by the time of the load; an equal time counts.
+    ``replaced_at`` is the time of the month's next gold load. ``source_changed_since`` tells
+    whether the newest observation is of another version; without a source it is NULL.
+    """
+    loads = markers.where("stage = 'gold' and status = 'success'").dropDuplicates(["state_uri", "recorded_at"]).select(
+        *KEY, iso_instant(F.col("recorded_at")).alias("at"), F.lit(1).alias("kind"),
+        F.struct("run_id", "transformation_version").alias("load"), F.lit(None).alias("source"),
+    )
+    seen = observations.select(*KEY, iso_instant(F.col("observed_at")).alias("at"), *FINGERPRINT).distinct().select(
+        *KEY, "at", F.lit(0).alias("kind"), F.lit(None).alias("load"), F.struct(F.col("at").alias("landed_at"), *FINGERPRINT).alias("source"),
+    )
+    order = Window.partitionBy(*KEY).orderBy("at", "kind", "source", "load")
+    after = order.rowsBetween(1, Window.unboundedFollowing)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = loads.unionByName(seen).select(
+        *KEY, "at", "load", F.last("source", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("source"),
+        F.last("source", ignorenulls=True).over(whole).alias("newest"),
+        F.first(F.when(F.col("load").isNotNull(), F.col("at")), ignorenulls=True).over(after).alias("replaced_at"),
+    ).where("load is not null")
+    return found.select(
+        *KEY, F.col("at").alias("gold_recorded_at"), "load.run_id", "load.transformation_version", "replaced_at", "source.landed_at",
+        *(F.col(f"source.{c}") for c in FINGERPRINT), F.when(F.col("source").isNotNull(), fingerprint_differs("source.", "newest.")).alias("source_changed_since"),
+    )
+
+
 def latest_probes(probes: DataFrame) -> DataFrame:
     """The newest HEAD probe of each month; fingerprint NULL unless found (200)."""
     latest = _latest(

@@ -13,6 +13,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import row_hash
+
+# ---------------------------------------------------------------- contents
+
+
+def content_fingerprint(rows: DataFrame, file: str) -> DataFrame:
+    """``row_count`` and ``fingerprint`` of the rows of each value of the column ``file``.
+
+    The fingerprint sums two independent 64-bit row hashes, so it depends on which rows there
+    are and how often, not on their order or partitioning. No rows cross the network."""
+    cols = [c for c in rows.columns if c != file]
+    h1 = row_hash(cols)
+    h2 = F.xxhash64(h1, *[F.col(c) for c in reversed(cols)])
+    sums = rows.groupBy(file).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(h1.cast("decimal(38,0)")).alias("_h1"), F.sum(h2.cast("decimal(38,0)")).alias("_h2")
+    )
+    return sums.select(file, "row_count", F.sha2(F.concat_ws(":", "row_count", "_h1", "_h2"), 256).alias("fingerprint"))
+
+
 # ---------------------------------------------------------------- schemas
 
 

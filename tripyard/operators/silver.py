@@ -215,9 +215,10 @@ def for_month(df: DataFrame, year: int, month: int) -> DataFrame:
     return df.filter((F.col("source_year") == year) & (F.col("source_month") == month))
 
 
-def to_silver(bronze: DataFrame, service: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Bronze rows of one service to the silver table, one row per input row."""
+def to_silver(bronze: DataFrame, service: str, rules: Rules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bronze rows of one service to the silver table, one row per input row. Columns named in
+    ``keep`` are carried along."""
     c = canonical_columns(bronze, service)
     c.update(calendar_columns(c["pickup_ts"]))
     c.update(measure_columns(c, rules))
-    return bronze.select(*[c[n].alias(n) for n in silver_columns(service)])
+    return bronze.select(*[c[n].alias(n) for n in silver_columns(service)], *keep)
