@@ -47,7 +47,8 @@ def text_statistics(docs: DataFrame, text: str, name: str) -> DataFrame:
 
     ``n_repeat_words`` counts the words that lie in a three-word window found twice or
     more in the text. Windows are hashed to 64 bits and sorted with their positions in
-    the low bits, so that equal ones are neighbours; no rows are exploded or shuffled.
+    the low bits, so that equal ones are neighbours, whose words are then compared; no rows
+    are exploded or shuffled.
     """
     source, words, lines, windows, bits, ordered, repeats = fresh(
         docs, "source_text", "words", "text_lines", "n_windows", "position_bits", "ordered_windows", "repeat_positions"
@@ -57,7 +58,8 @@ def text_statistics(docs: DataFrame, text: str, name: str) -> DataFrame:
     position = F.call_function("shiftleft", F.lit(1).cast("long"), c(bits)) - 1
 
     def same(a: Column, b: Column) -> Column:
-        return F.call_function("shiftright", a.bitwiseXOR(b), c(bits)) == 0
+        window = lambda x: F.slice(words, x.bitwiseAND(position).cast("int") + 1, F.lit(3))
+        return (F.call_function("shiftright", a.bitwiseXOR(b), c(bits)) == 0) & (window(a) == window(b))
 
     df = (
         docs.withColumn(source, F.coalesce(c(text).cast("string"), F.lit("")))
@@ -196,6 +198,14 @@ def decide(rules: list[Rule], features: Column) -> Column:
     return out
 
 
+def learn_from_labels(measured: DataFrame, labels: DataFrame) -> list[Rule]:
+    """Rules learned from the labelled rows of ``measured`` (``doc_id``, ``features``) that pass the base check."""
+    known = labels.select("doc_id", "quality").where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return learn(measured.join(known, "doc_id").where("not features.base_failed").select(
+        "features", (F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("prune")
+    ))
+
+
 def judged(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> tuple[DataFrame, list[Rule]]:
     """The statistics of every document with the verdict, and the rules behind it.
 
@@ -207,11 +217,7 @@ def judged(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "d
     """
     slim = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     measured = stored(text_statistics(slim, "text", "features").select("doc_id", "features"), "text-statistics")
-    known = labels.select("doc_id", "quality").where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    examples = measured.join(known, "doc_id").where("not features.base_failed").select(
-        "features", (F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("prune")
-    )
-    rules = learn(examples)
+    rules = learn_from_labels(measured, labels)
     verdict = measured.select("doc_id", "features.*", decide(rules, F.col("features")).alias("rejected_by"))
     return verdict.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()), rules
 
@@ -225,11 +231,9 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
-    _, rules = judged(docs, labels, text, key)
-    name, one = fresh(docs, "features", "one")
+    (name,) = fresh(docs, "features")
+    # Written with the texts, so that each text is measured once.
+    measured = stored(text_statistics(docs, text, name), "measured-texts")
     features = F.col(name)
-    kept = ~features.base_failed & decide(rules, features).isNull()
-    # A filter would be pushed below the statistics, and each of its conditions would compute
-    # them anew; rows that are repeated once or not at all are not.
-    times = F.explode(F.array_repeat(F.lit(1), kept.cast("int")))
-    return text_statistics(docs, text, name).select(*docs.columns, times.alias(one)).drop(one)
+    rules = learn_from_labels(measured.select(F.col(key).alias("doc_id"), features.alias("features")), labels)
+    return measured.where(~features.base_failed & decide(rules, features).isNull()).select(*docs.columns)
