@@ -19,7 +19,7 @@ def test_zone_joins_are_broadcast_and_no_python(spark, data_dir):
 def test_month_scan_pushes_its_filter(spark, data_dir):
     df = landing.landing_month_scan(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file" in plan
+    assert "PushedFilters: [IsNotNull(source_file), StringContains(source_file" in plan
 
 
 def test_silver_scan_prunes_columns(spark, data_dir):
