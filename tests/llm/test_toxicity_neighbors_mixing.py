@@ -102,9 +102,18 @@ def test_mix_comes_near_its_targets(spark, docs, odd):
         own = [r for r in found if r.sources == [source]]
         assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.02)
         assert sum(r.size for r in own) == own[0].source_size
+        # Whatever is still missing is less than any document that could be taken once more.
+        gap, most = own[0].target - sum(r.taken for r in own), max(r.copies for r in own)
+        assert 0 <= gap + 1e-6 and all(r.size > gap for r in own if r.copies < most)
     assert all(r.taken == r.copies * r.size <= 2 * r.size for r in found)
     assert sorted(mixed.collect()) == sorted(found)
     out = mixed_documents(table)
     assert out.columns == table.columns and out.count() == sum(r.copies for r in found)
     assert mix(docs(odd), F.array("source"), name="m").count() == len(odd)
     assert mixed_documents(docs([])).count() == 0
+
+
+def test_repeated_rows_too_large_together_are_passed_over(docs):
+    table = docs([(1, "w " * 60)] * 5 + [(i, "w " * 9) for i in range(2, 12)])
+    mixed = mix(table, F.array("source"), {"a": 100}, name="m").select("doc_id", "m.*").collect()
+    assert sum(r.taken for r in mixed) == 90 and {r.copies for r in mixed if r.doc_id == 1} == {0}

@@ -17,8 +17,6 @@ REPEATS = 2
 SEED = 17
 #: Bits of a document's seeded place, read a few at a time to find where to stop.
 PLACE_BITS, STEP_BITS = 60, 12
-#: Times that the gap left by a document too large for it is filled with smaller ones.
-FILLS = 4
 
 
 def targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> dict[str | None, float]:
@@ -96,17 +94,17 @@ def choose(rows: DataFrame, wanted: dict[int, float]) -> dict[int, list[tuple[in
     (``pattern``, ``size``, ``place``).
 
     Documents are taken by place up to the first that would exceed what is wanted; the gap it
-    leaves is filled in the same way from the documents small enough for it, ``FILLS`` times in
-    all. A stop is found ``STEP_BITS`` of the place at a time: sums per bin show where the
+    leaves is filled in the same way from the documents small enough for it, until none is. Rows
+    repeated with the same place that exceed the gap only together are passed over with all that
+    are as large. A stop is found ``STEP_BITS`` of the place at a time: sums per bin show where the
     wanted words are passed, and the next pass looks into that bin alone. One row for each
     pattern comes to the driver.
     """
     stops: dict[int, list[tuple[int, int]]] = {p: [] for p in wanted}
-    gap = dict(wanted)
+    gap, largest = dict(wanted), {p: 1 << 62 for p in wanted}
     schema = "pattern int, low long, before long, gap double, size_limit long, stops array<struct<`limit`:long,stop:long>>"
-    for _ in range(FILLS):
-        now = {p: (0, 0) for p, words in gap.items() if words >= 1}  # start of the bin, words before it
-        limits = {p: int(gap[p]) for p in now}
+    while now := {p: (0, 0) for p, words in gap.items() if min(words, largest[p]) >= 1}:  # start of the bin, words before it
+        limits = {p: min(int(gap[p]), largest[p]) for p in now}
         for bits in range(PLACE_BITS - STEP_BITS, -1, -STEP_BITS):
             if not now:
                 break
@@ -133,8 +131,11 @@ def choose(rows: DataFrame, wanted: dict[int, float]) -> dict[int, list[tuple[in
                 if b.n == 1 or not bits:
                     # The bin's one row passes the gap, or rows with the same place do together.
                     stop, before = now.pop(p)
-                    stops[p] = stops[p] + [(limits[p], stop)]
-                    gap[p] -= before
+                    if before:
+                        stops[p] = stops[p] + [(limits[p], stop)]
+                        gap[p] -= before
+                    else:
+                        largest[p] = b.words // b.n - 1
     return stops
 
 
