@@ -118,11 +118,21 @@ def test_chats_read_back(spark):
     ("plus four nine one five one two three four five six seven", "plus four nine one five one two three four five six seven"),
     ("at jоhn@example.com", "jоhn@example.com"),
     ("ip １９２.168.0.1 x", "１９２.168.0.1"),
+    ("write to john.doe at gmail.com.", "john.doe at gmail.com"), ("or jane AT gmx.net", "jane AT gmx.net"),
+    ("ask mary_ann at post.example.org", "mary_ann at post.example.org"),
 ])
 def test_disguises_map_back_to_the_source(text, data):
     assert data in {text[a:b] for a, b, _, disguised in find(text) if disguised}
 
 
+@pytest.mark.parametrize("text", [
+    "we met at noon dot com shares fell", "look at example.com", "the fair at paris. We", "a well-known page at example.org", "see e.g. at example.com",
+    " at gmail.com", "@ at dot",
+])
+def test_ordinary_sentences_hold_no_address(text):
+    assert find(text) == []
+
+
 def test_plain_identifiers():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",

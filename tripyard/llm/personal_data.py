@@ -94,8 +94,26 @@ _WORD = r"(?:" + "|".join(sorted(DIGITS, key=len, reverse=True)) + r"|[0-9]+)"
 #: Six or more digits in a row of which the first is a word; less is no identifier.
 SPELLED = re.compile(rf"(?:\A|[\s(:;,])((?:plus\s+|\+\s*)?(?![0-9]){_WORD}(?:[ ,-]+{_WORD}){{5,}})\b", re.I)
 BRACKETED = re.compile(r"[\[({]\s*(?:(at|@)|dot|\.)\s*[\])}]\s*", re.I)
-#: "name at host dot org"; " at " alone is an ordinary word.
-WORDED = re.compile(r"(?: (?:at|AT) |@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?: (?:dot|DOT) [A-Za-z0-9-]+)+")
+#: Words that follow "at" in ordinary sentences, as in "at noon dot com shares fell".
+NO_HOSTS = "all first home last least midnight most night noon once school work"
+#: "name at host dot org" or "name at host.org"; " at " alone is an ordinary word.
+WORDED = re.compile(
+    rf"(?: (?:at|AT) (?!(?:{'|'.join(NO_HOSTS.split())})\b)|@)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*(?P<dots>(?: (?:dot|DOT) [A-Za-z0-9-]+)*)"
+)
+#: Hosts that people name after "at" only for their mailbox there.
+MAIL_HOSTS = re.compile(r"(?:aol|gmail|gmx|googlemail|hotmail|icloud|outlook|proton|protonmail|yahoo)\.[A-Za-z]", re.I)
+#: A name that ordinary words don't look like: letters joined by a dot, underscore or plus.
+JOINED = re.compile(r"[A-Za-z][A-Za-z0-9]+[._+][A-Za-z0-9._+-]*[A-Za-z0-9]\Z")
+
+
+def mailbox(text: str, start: int, host: str) -> bool:
+    """Whether "at" from ``start`` on, before a plainly written host, stands for the @ of an address."""
+    if "." not in host:
+        return False
+    first = start
+    while first and text[first - 1] in LOCAL:
+        first -= 1
+    return first < start and bool(MAIL_HOSTS.match(host) or JOINED.match(text[first:start]))
 
 
 def rewrites(text: str) -> list[Span]:
@@ -107,6 +125,8 @@ def rewrites(text: str) -> list[Span]:
             start -= 1
         out.append((start, m.end(), "@" if m[1] else "."))
     for m in WORDED.finditer(text):
+        if not m["dots"] and not (m[0][0] == " " and mailbox(text, m.start(), m[0][4:])):
+            continue
         for part in re.finditer(" (at|dot) ", m[0], re.I):
             out.append((m.start() + part.start(), m.start() + part.end(), "@" if part[1].lower() == "at" else "."))
     for m in SPELLED.finditer(text) if not DIGITS.keys().isdisjoint(re.split(r"[\s,-]+", text.lower())) else ():
