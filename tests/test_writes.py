@@ -1,10 +1,12 @@
 """Month-partition overwrite, contract-checked writes."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tripyard.contracts import YELLOW_GOLD_CONTRACT
-from tripyard.sinks.writers import ContractViolation, contract_problems_list, overwrite_months, write_with_contract
+from tripyard.session import local_path, matching, pin_utc
+from tripyard.sinks.writers import ContractViolation, contract_problems_list, overwrite_months, replace_table, write_with_contract
 
 
 def _rows(spark, rows):
@@ -40,3 +42,17 @@ def test_contract_blocks_the_write(spark, scratch_dir):
     import os
 
     assert not os.path.exists(f"{scratch_dir}/blocked")
+
+
+def test_rows_that_lie_together_are_written_in_place(spark, scratch_dir):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "2024 as source_year", "2 as source_month")
+    overwrite_months(rows, f"{scratch_dir}/t", gathered=True)
+    assert len(matching(spark, f"{scratch_dir}/t/source_year=2024/source_month=2/*.parquet")) == 4
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 40
+
+
+def test_times_are_stored_in_eight_bytes(spark, scratch_dir):
+    pin_utc(spark)
+    replace_table(spark.sql("select timestamp'2024-02-01 10:00:00' as t"), f"{scratch_dir}/t")
+    file = pq.ParquetFile(local_path(matching(spark, f"{scratch_dir}/t/*.parquet")[0]))
+    assert file.schema.column(0).physical_type == "INT64"
