@@ -86,7 +86,7 @@ class LandingSync:
         for service in SERVICES:
             months = [(m[1], m[2]) for m in state if m[0] == service and m[-1] in ("new", "changed")]
             if months:
-                overwrite_months(with_lineage(self.rows(service, months), self.now), self.bronze(service), months=months)
+                overwrite_months(with_lineage(self.rows(service, months), self.now), self.bronze(service), months=months, gathered=True)
                 done = self.spark.createDataFrame([(service, *m) for m in months], "service string, year int, month int")
                 append_table(stage_marker_rows(done, "bronze", root=self.root, recorded_at=self.now, version=None), f"{self.root}/ops/pipeline_state")
         report = self.spark.createDataFrame(state, "service string, year int, month int, files string, fingerprint string, run int, change string")
