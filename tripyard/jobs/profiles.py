@@ -4,6 +4,7 @@ catalog (``landing_columns``)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import profiling as P
 from ..plans.layers import TRIP_TABLES, table
@@ -17,8 +18,10 @@ def _footers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _trips(spark: SparkSession, base: str, service: str) -> DataFrame:
+    """Trips with the ``dataset`` they landed in, which is read once from each file's path, not from each row's."""
     pin_utc(spark)
-    return with_dataset(table(spark, base, TRIP_TABLES[check_service(service)]))
+    trips = table(spark, base, TRIP_TABLES[check_service(service)])
+    return trips.join(F.broadcast(with_dataset(trips.select("source_file").distinct())), "source_file", "left")
 
 
 def schema_presence(spark: SparkSession, base: str, service: str = "yellow") -> DataFrame:
