@@ -22,11 +22,11 @@ def with_trip_keys(landing: DataFrame, service: str) -> DataFrame:
     """
     plain = lambda c, kind: F.col(c) + F.lit(0.0) if kind in ("double", "float") else F.col(c)
     values = F.to_json(F.struct(*(plain(c, kind).cast("string").alias(c) for c, kind in landing.dtypes)))
-    named = landing.withColumn("_trip", F.sha2(F.concat(F.lit(f"{service}:"), values), 256))
+    named = landing.withColumn("_trip", F.unhex(F.sha2(F.concat(F.lit(f"{service}:"), values), 256)))
     alike = Window.partitionBy("_trip")
     number = F.row_number().over(alike.orderBy("_trip")).cast("long")
     return named.withColumns({"copy_number": number, "copies": F.count("*").over(alike)}).withColumn(
-        "trip_key", F.concat_ws("-", "_trip", "copy_number")
+        "trip_key", F.concat_ws("-", F.lower(F.hex("_trip")), "copy_number")
     ).drop("_trip")
 
 
