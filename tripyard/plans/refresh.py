@@ -199,7 +199,7 @@ class Refresh:
 
     def silver(self, service: str, year: int, month: int) -> None:
         bronze = read_month_table(self.spark, self.wh.bronze(service), months=[(year, month)])
-        overwrite_months(to_silver(bronze, service), self.wh.silver(service), months=[(year, month)])
+        overwrite_months(to_silver(bronze, service), self.wh.silver(service), months=[(year, month)], gathered=True)
 
     def _silver_table(self, service: str) -> DataFrame | None:
         path = self.wh.silver(service)
@@ -261,7 +261,7 @@ class Refresh:
             ).distinct()
             self._mark_all(months, "ingestion")
             self._mark_all(months, "bronze")
-            overwrite_months(to_silver(bronze, s), self.wh.silver(s))
+            overwrite_months(to_silver(bronze, s), self.wh.silver(s), gathered=True)
             self._mark_all(months, "silver")
             loaded.append(months)
         self.publish_gold()
