@@ -46,5 +46,5 @@ def store_months(lake: Lakehouse, service: str, folder: str) -> tuple[DataFrame,
     """Write a service's bronze table, and its silver table from that; return both."""
     spark, bronze, silver = lake.spark, f"{folder}/bronze/{service}", f"{folder}/silver/{service}"
     overwrite_months(lake.bronze(service), bronze)
-    overwrite_months(to_silver(spark.read.parquet(bronze), service, lake.rules), silver)
+    overwrite_months(to_silver(spark.read.parquet(bronze), service, lake.rules), silver, gathered=True)
     return spark.read.parquet(bronze), spark.read.parquet(silver)

@@ -91,7 +91,7 @@ def with_lineage(trips: DataFrame, now: datetime, year: int | None = None, month
         *raw,
         y.alias("source_year"),
         m.alias("source_month"),
-        month_label(y, m).alias("dataset_month"),
+        (path_dataset(src) if year is None and month is None else month_label(y, m)).alias("dataset_month"),
         src.cast("string").alias("source_file"),
         F.lit(now).cast("timestamp").alias("ingested_at"),
     )
