@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, strategies as st
 
-from tripyard.llm.alignment import align, cut_at_shared_ends, link_counts
+from tripyard.llm.alignment import align, align_texts, cut_at_shared_ends, link_counts
 from tripyard.llm.chunks import CHUNK
 from tripyard.llm.vocabulary import PieceVocabulary, Vocabulary
 
@@ -67,6 +67,24 @@ def test_groups_cover_the_same_bytes(spark, docs):
     assert align(docs([]), left, right).count() == link_counts(docs([]), left, right).count() == 0
 
 
+def test_repeated_words_are_encoded_once(spark, monkeypatch):
+    left, right, seen = Vocabulary(spark, name="byte_bpe_50k.json"), PieceVocabulary(spark), []
+    for side in (left, right):
+        monkeypatch.setattr(side, "encode", lambda text, encode=side.encode: seen.append(len(text)) or encode(text))
+    tokens = align_texts([b"once upon a time " * 500, b"a time upon once"] * 2, left, right)
+    assert sum(seen) < 100 and tokens.left_texts[1] > 2000
+
+
+def test_stretches_have_the_tokens_of_the_whole(spark):
+    left, right, draw = Vocabulary(spark, name="byte_bpe_50k.json"), PieceVocabulary(spark), random.Random(5)
+    parts = ["a", "it's", " ", "   ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u3000", "!", "?!", "12", "日本語", "😀", "<s>"]
+    for text in ("".join(draw.choices(parts, k=draw.randrange(1, 25))) for _ in range(2000)):
+        stretches = right.stretches(f" {text}")
+        assert "".join(stretches) == f" {text}"
+        assert left.encode(f" {text}").tolist() == [i for s in stretches for i in left.encode(s)]
+        assert right.encode(text).tolist() == [i for s in stretches for i in right.encode(s[1:])]
+
+
 @given(st.lists(st.integers(1, 60), unique=True), st.lists(st.integers(1, 60), unique=True))
 def test_shared_ends(a, b):
     a, b = (np.array(sorted({*x, 61})) for x in (a, b))

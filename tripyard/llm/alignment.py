@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
@@ -17,6 +18,8 @@ from tripyard.llm.vocabulary import PieceVocabulary, Vocabulary
 
 #: Links held at once while those of a chunk are counted.
 LINKS = 1 << 22
+#: Characters of different words that are encoded at once.
+ENCODED = 4000
 
 PAIR = np.dtype([("left", "<u4"), ("right", "<u4"), ("n", "<i8"), ("at", "<i4")])
 TOP = np.dtype([("left", "<u4"), ("n", "<i8"), ("at", "<i4")])
@@ -75,27 +78,93 @@ class Aligned:
         return np.repeat(np.append(0, self.right_ends[:-1])[:len(sizes)], sizes), np.repeat(np.diff(self.right_ends, prepend=0), sizes)
 
 
-def align_texts(texts: list[bytes], left: Vocabulary, right: PieceVocabulary) -> Aligned:
-    """Encode each text with a space before it, and cut its tokens into groups at the ends that
-    both sides share. Empty texts have no tokens; nor do those that one side doesn't give back,
-    as when it rewrites characters."""
-    ids, lengths, pieces = ([], []), ([], []), (left.pieces(), right.pieces())
-    for raw in texts:
-        text = raw.decode("utf-8", "replace")
-        own = (left.encode(" " + text), right.encode(text)) if text else (np.zeros(0, np.int32),) * 2
-        if any(b"".join(map(p.__getitem__, i.tolist())) != (b" " + raw if text else b"") for p, i in zip(pieces, own)):
-            own = (np.zeros(0, np.int32),) * 2
-        for side in (0, 1):
-            ids[side].append(own[side])
-            lengths[side].append(len(own[side]))
+def encode_stretches(stretches: list[str], left: Vocabulary, right: PieceVocabulary) -> tuple[Aligned, np.ndarray]:
+    """Tokens and groups of stretches that each start with a space, and which of them both sides
+    give back. Others have no tokens. Many are encoded at once, which is quicker than one by one."""
+    ids, pieces, given_back = ([], []), (left.pieces(), right.pieces()), np.ones(len(stretches), bool)
+
+    def encode(first: int, last: int) -> None:
+        text = "".join(stretches[first:last])
+        own, raw = (left.encode(text), right.encode(text[1:])), text.encode()
+        if all(b"".join(map(p.__getitem__, i.tolist())) == raw for p, i in zip(pieces, own)):
+            for side in (0, 1):
+                ids[side].append(own[side])
+        elif last - first == 1:
+            given_back[first] = False
+        else:
+            middle = (first + last) // 2
+            encode(first, middle)
+            encode(middle, last)
+
+    first = held = 0
+    for last, stretch in enumerate(stretches, 1):
+        held += len(stretch)
+        if held >= ENCODED or stretch[-1].isspace() or last == len(stretches):
+            encode(first, last)
+            first, held = last, 0
     none = np.zeros(0, np.int32)
     a, b = (np.concatenate([none, *i]) for i in ids)
-    starts = [np.cumsum([0, *n]) for n in lengths]
     ends = [np.cumsum(np.array([len(x) for x in p], np.int64)[i]) for p, i in zip(pieces, (a, b))]
+    bytes_ = np.cumsum([0, *(len(s.encode()) if good else 0 for s, good in zip(stretches, given_back.tolist()))])
+    starts = [np.searchsorted(e, bytes_, "right") for e in ends]
     shared = cut_at_shared_ends(ends[0], ends[1], starts[0][:-1], starts[0][1:])
     left_ends = np.flatnonzero(shared) + 1
     right_ends = np.searchsorted(ends[1], ends[0][left_ends - 1]) + 1
-    return Aligned(a, b, *starts, left_ends, right_ends, np.searchsorted(left_ends, starts[0], "right"))
+    return Aligned(a, b, *starts, left_ends, right_ends, np.searchsorted(left_ends, starts[0], "right")), given_back
+
+
+def places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many places from each start on, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
+
+
+@dataclass
+class Repeated:
+    """Texts as stretches, of which each different one is aligned once."""
+
+    once: Aligned
+    #: The stretches of all texts by their place in ``once``, and where each text's start.
+    which: np.ndarray
+    texts: np.ndarray
+
+    def sizes(self, starts: np.ndarray) -> np.ndarray:
+        """How much each text has of what starts at ``starts`` in each stretch."""
+        return np.diff(np.append(0, np.cumsum(np.diff(starts)[self.which]))[self.texts])
+
+
+def align_repeated(texts: list[bytes], left: Vocabulary, right: PieceVocabulary) -> Repeated:
+    """Encode each text with a space before it, and cut its tokens into groups at the ends that
+    both sides share. Empty texts have no tokens; nor do those that one side doesn't give back,
+    as when it rewrites characters. A word is encoded once, however often the texts repeat it."""
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    found = []
+    for raw in texts:
+        text = raw.decode("utf-8", "replace")
+        own = right.stretches(" " + text) if text and text.encode() == raw else []
+        found.append(np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)))
+    once, given_back = encode_stretches(list(numbers), left, right)
+    found = [own if given_back[own].all() else own[:0] for own in found]
+    return Repeated(once, np.concatenate([np.zeros(0, np.int64), *found]), np.cumsum([0, *map(len, found)]))
+
+
+def align_texts(texts: list[bytes], left: Vocabulary, right: PieceVocabulary) -> Aligned:
+    """The tokens and groups of whole texts, see ``align_repeated``."""
+    made = align_repeated(texts, left, right)
+    once, which = made.once, made.which
+
+    def repeated(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where what belongs to each stretch stands in ``once``, and where it starts in the texts."""
+        sizes = np.diff(starts)[which]
+        return places(starts[which], sizes), np.append(0, np.cumsum(sizes))
+
+    (a, a_starts), (b, b_starts), (groups, group_starts) = map(repeated, (once.left_texts, once.right_texts, once.texts))
+    moved = lambda ends, old, new: ends[groups] + np.repeat(new[:-1] - old[which], np.diff(group_starts))
+    return Aligned(
+        once.left[a], once.right[b], a_starts[made.texts], b_starts[made.texts], moved(once.left_ends, once.left_texts, a_starts),
+        moved(once.right_ends, once.right_texts, b_starts), group_starts[made.texts],
+    )
 
 
 def counted(text: np.ndarray, pair: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,8 +193,39 @@ def linked(tokens: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found[0] if len(found) == 1 else counted(*(np.concatenate([none, *x]) for x in zip(*found))) if found else (none,) * 3
 
 
-def group_digests(tokens: Aligned, n_left: int, n_right: int) -> list[str]:
+def linked_in_texts(made: Repeated) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All different pairs in order; then for each text the places of its own, text by text: the
+    text, the place, and how often the pair is linked."""
+    stretch, pair, times = linked(made.once)
+    n = len(made.once.texts)
+    used = np.bincount(made.which, minlength=n)[stretch] > 0  # others are in texts without tokens only
+    stretch, times = stretch[used], times[used]
+    pairs, pair = np.unique(pair[used], return_inverse=True)
+    starts = np.searchsorted(stretch, np.arange(n))
+    own, repeats = np.unique(np.repeat(np.arange(len(made.texts) - 1), np.diff(made.texts)) * n + made.which, return_counts=True)
+    text, which = own // n, own % n
+    sizes = np.diff(starts)[which]
+    total, at, found = np.append(0, np.cumsum(sizes)), 0, [np.zeros((2, 0), np.int64)]
+    while at < len(sizes):
+        end = max(int(np.searchsorted(total, total[at] + LINKS, "right")) - 1, at + 1)
+        place = places(starts[which[at:end]], sizes[at:end])
+        found.append(summed(np.repeat(text[at:end], sizes[at:end]) * len(pairs) + pair[place], times[place] * np.repeat(repeats[at:end], sizes[at:end])))
+        at = end
+    key, times = found[1] if len(found) == 2 else summed(*np.concatenate(found, axis=1))
+    return pairs, key // max(len(pairs), 1), key % max(len(pairs), 1), times
+
+
+def summed(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Distinct keys in order, with their times added up."""
+    order = np.argsort(keys, kind="stable")
+    keys, times = keys[order], times[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return np.stack([keys[first], np.add.reduceat(times, first) if len(first) else times])
+
+
+def group_digests(made: Repeated, n_left: int, n_right: int) -> list[str]:
     """SHA-256 of each text's groups written as ``a1,a2|b1;a3|b2,b3``; nothing for a text without tokens."""
+    tokens = made.once
     words = [b"%d%s" % (i, mark) for n, marks in ((n_left, b",|"), (n_right, b",;")) for mark in (marks[:1], marks[1:]) for i in range(n)]
     left, right = tokens.left.astype(np.int64), tokens.right + 2 * n_left
     left[tokens.left_ends - 1] += n_left
@@ -134,10 +234,11 @@ def group_digests(tokens: Aligned, n_left: int, n_right: int) -> list[str]:
     first, _ = tokens.right_of()
     whole[np.arange(len(left)) + first] = left
     whole[np.arange(len(right)) + np.repeat(tokens.left_ends, np.diff(tokens.right_ends, prepend=0))] = right
-    ends = tokens.left_texts + tokens.right_texts
+    ends, whole = (tokens.left_texts + tokens.right_texts).tolist(), list(map(words.__getitem__, whole.tolist()))
+    written = [b"".join(whole[a:b]) for a, b in zip(ends[:-1], ends[1:])]
     return [
-        sha256(b"".join(map(words.__getitem__, whole[a:b].tolist()))[:-1]).hexdigest() if b > a else ""
-        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())
+        sha256(b"".join(map(written.__getitem__, made.which[a:b].tolist()))[:-1]).hexdigest() if b > a else ""
+        for a, b in zip(made.texts[:-1].tolist(), made.texts[1:].tolist())
     ]
 
 
@@ -216,12 +317,12 @@ def link_counts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, ids, texts in chunked(batches, chunk_size):
-            tokens = align_texts(texts, left, right)
-            own, pair, times = linked(tokens)
-            pairs, which, holders = np.unique(pair, return_inverse=True, return_counts=True)
+            made = align_repeated(texts, left, right)
+            pairs, own, which, times = linked_in_texts(made)
+            holders = np.bincount(which, minlength=len(pairs))
             values = {
-                "ids": ids, "n_a": np.diff(tokens.left_texts), "n_b": np.diff(tokens.right_texts), "n_groups": np.diff(tokens.texts),
-                "n_pairs": np.bincount(own, minlength=len(ids)), "digests": group_digests(tokens, len(left.pieces()), len(right.pieces())),
+                "ids": ids, "n_a": made.sizes(made.once.left_texts), "n_b": made.sizes(made.once.right_texts), "n_groups": made.sizes(made.once.texts),
+                "n_pairs": np.bincount(own, minlength=len(ids)), "digests": group_digests(made, len(left.pieces()), len(right.pieces())),
             }
             yield pa.RecordBatch.from_pydict({
                 "chunk": [chunk], **{k: pa.array([v], pa.list_(lists[k])) for k, v in values.items()},

@@ -18,8 +18,14 @@ from pyspark.sql import SparkSession
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The rank file used by default; it is made for several languages.
 RANKS = "byte_bpe_multi_50k.tiktoken"
-#: White space as ``SPLIT`` knows it, in runs that are too long for its look-ahead.
-LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
+#: White space as ``SPLIT`` knows it, and the same without the plain space.
+SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+OTHER_SPACE = SPACE[1:]
+#: Runs of it that are too long for the look-ahead of ``SPLIT``.
+LONG_SPACE = re.compile(rf"[{SPACE}]{{20000,}}")
+#: Stretches of a text that starts with a space: each starts with one that follows a visible character.
+#: Mostly that is a word and the space before it. White space at the end belongs to the last one.
+STRETCH = re.compile(rf" [{SPACE}]*+(?:[^{SPACE}]++(?:[{OTHER_SPACE}][{SPACE}]*+[^{SPACE}]++)*+(?:[{SPACE}]++\Z)?|\Z)")
 
 
 def _shared(spark: SparkSession, path: str | None, name: str):
@@ -81,6 +87,11 @@ class PieceVocabulary:
     def pieces(self) -> list[bytes]:
         return _piece_model(self.file.value)[1]
 
+    def stretches(self, text: str) -> list[str]:
+        """A text that starts with a space, cut where no token of this or a byte-level vocabulary
+        goes across. Each stretch has the same tokens wherever it stands."""
+        return STRETCH.findall(text) if _cut_at_spaces(self.file.value) else [text]
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in tokenizer JSON files: printable bytes of Latin-1
@@ -121,3 +132,9 @@ def _piece_model(file: bytes) -> tuple[sentencepiece.SentencePieceProcessor, lis
         bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
         for i in range(model.get_piece_size())
     ]
+
+
+@functools.lru_cache(maxsize=2)
+def _cut_at_spaces(file: bytes) -> bool:
+    """Whether every piece has its spaces in front."""
+    return not any(b" " in piece.lstrip(b" ") for piece in _piece_model(file)[1])
