@@ -1,16 +1,23 @@
 """Gate reports over time, reconciliations of stored layers, and gates that block."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.functions.columns import path_dataset, path_month, path_year
 from tripyard.jobs.quality import daily_hourly_reconcile, layer_counts
 from tripyard.operators.profiling import dataset_volume
 from tripyard.operators.quality import QualityGateFailed, gate_history
+from tripyard.operators.silver import to_silver
+from tripyard.operators.zones import zone_dimension
 from tripyard.plans import refresh as plan
+from tripyard.plans import stored
 from tripyard.plans.context import DEFAULT_CONTEXT
 from tripyard.plans.refresh import Refresh, Warehouse
+from tripyard.rules import SERVICES
+from tripyard.sources.landing import with_lineage
 
 
 def test_gate_history_counts_the_newest_report_of_a_run(spark):
@@ -75,3 +82,27 @@ def test_a_failing_gold_check_leaves_the_old_tables_published(spark, data_dir, s
     assert first.gold("trips_v1").count() == before
     first.publish_gold([month])
     assert first.gold("trips_v1").count() > before
+
+
+def test_facts_of_the_services_are_written_at_the_same_time(spark, scratch_dir, monkeypatch):
+    zones = zone_dimension(spark.createDataFrame([(1, "Queens", "JFK Airport", "Airports")], "LocationID int, Borough string, Zone string, service_zone string"))
+    landed = lambda s: spark.createDataFrame([(f"s3://trips/landing/{s}/year=2024/month=02/a.parquet", 1)], "source_file string, PULocationID long")
+    silver = {s: to_silver(with_lineage(landed(s), datetime(2025, 1, 6, tzinfo=timezone.utc)), s) for s in SERVICES}
+    both, write = Barrier(2, timeout=30), stored.write_with_contract
+    monkeypatch.setattr(stored, "write_with_contract", lambda *args: (both.wait(), write(*args)))
+    tables = stored.store_gold(silver, zones, scratch_dir)
+    assert list(tables)[:3] == ["yellow_trips_v1", "green_trips_v1", "trips_v1"] and len(tables) == 9
+    assert {(r.service_type, r.source_year, r.source_month, r.dataset_month, r.pu_zone_name) for r in tables["trips_v1"].collect()} == {
+        (s, 2024, 2, "2024-02", "JFK Airport") for s in SERVICES
+    }
+    assert tables["green_hourly_zone_metrics_v1"].first().trip_count == 1
+
+
+def test_the_month_of_a_path_is_that_of_its_first_whole_month_folder(spark):
+    paths = {
+        "/a/yellow/year=2024/month=03/f.parquet": (2024, 3, "2024-03"), "/B2/year=2023/month=01/green/year=2024/month=12/f": (2024, 12, "2024-12"),
+        "/yellow/year=2024/month=3/f": (None, None, None), "year=2024/month=03/f": (None, None, None), None: (None, None, None),
+    }
+    file = F.col("source_file")
+    found = spark.createDataFrame([(p,) for p in paths], "source_file string").select(file, path_year(file), path_month(file), path_dataset(file))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == paths
