@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.columns import path_dataset
 from tripyard.operators.ledger import STAGE_ORDER, current_stage_state, interrupted_months, stage_marker_rows
-from tripyard.operators.metrics import daily_metrics, dq_metrics, hourly_zone_metrics
+from tripyard.operators.metrics import daily_metrics, dq_metrics, hourly_zone_metrics, merged_percentiles
 from tripyard.operators.quarantine import quarantine
 from tripyard.operators.silver import to_silver
 from tripyard.plans.context import DEFAULT_CONTEXT
@@ -105,6 +105,15 @@ def test_a_publish_after_a_stop_covers_what_was_left_undone(spark, base, scratch
     assert same(gold.metrics("daily_metrics_v1"), daily_metrics(gold.fact()))
 
 
+def test_value_counts_are_shuffled_once_for_percentiles(spark):
+    parts = [("a", "total_amount", 1.0, 2), ("a", "total_amount", 1.0, 3), ("a", "total_amount", 9.0, 4), ("a", "total_amount", None, 7),
+             ("a", "trip_distance", 5.0, 1), (None, "total_amount", 3.0, 1), (None, "total_amount", 4.0, 1)]
+    counts = spark.createDataFrame(parts, "day string, measure string, value double, n long")
+    found = merged_percentiles(counts, ["day"], ("total_amount", "trip_distance"))
+    assert {(r.day, r.median_total_amount, r.p90_total_amount, r.median_trip_distance) for r in found.collect()} == {("a", 1.0, 9.0, 5.0), (None, 3.0, 4.0, None)}
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange ") == 1
+
+
 @pytest.fixture()
 def layers(spark, base, scratch_dir):
     return MonthlyLayers(Lakehouse(spark, base), f"{scratch_dir}/layers")
